@@ -34,10 +34,9 @@ def _side(activities: DataFrame, platform: str, prefix: str, extra: tuple[str, .
     return activities.where(F.col("platform") == F.lit(platform)).select(*cols)
 
 
-def _same_workout(pct: float, g: str = "g", s: str = "s", outer_s: bool = False) -> Column:
+def _same_workout(pct: float, g: str = "g", s: str = "s") -> Column:
     def sc(name: str) -> Column:
-        c = F.col(f"{s}_{name}")
-        return c.outer() if outer_s else c
+        return F.col(f"{s}_{name}")
 
     return (
         (F.col(f"{g}_athlete_id") == sc("athlete_id"))
@@ -69,13 +68,14 @@ def flag_removed(
 ) -> DataFrame:
     """The activities with a boolean ``removed``: true for secondary rows duplicating a primary row.
 
-    The flag is an existence join of the secondary rows against the primary rows of the same
-    athlete, day and sport, so each row is tested once however many pairs it is in.
+    Secondary rows are split by a semi join and an anti join against the primary rows of the same
+    athlete, day and sport, so each row is tested once however many pairs it is in; both joins read
+    the same shuffled inputs, which Spark exchanges once and reuses.
     """
     g = _side(activities, primary, "g")
     is_secondary = F.col("platform") == F.lit(secondary)
-    s_rows = activities.where(is_secondary)
-    s_keyed = s_rows.select(
+    keys = ["s_athlete_id", "s_date", "s_sport", "s_duration", "s_distance"]
+    s_keyed = activities.where(is_secondary).select(
         "*",
         F.col("athlete_id").alias("s_athlete_id"),
         F.col("date").alias("s_date"),
@@ -83,12 +83,11 @@ def flag_removed(
         F.col("duration_sec").alias("s_duration"),
         F.col("distance_m").alias("s_distance"),
     )
-    matched = g.where(_same_workout(pct, outer_s=True)).exists()
-    flagged = s_keyed.withColumn("removed", matched).drop(
-        "s_athlete_id", "s_date", "s_sport", "s_duration", "s_distance"
-    )
+    cond = _same_workout(pct)
+    removed = s_keyed.join(g, cond, "left_semi").drop(*keys).withColumn("removed", F.lit(True))
+    kept = s_keyed.join(g, cond, "left_anti").drop(*keys).withColumn("removed", F.lit(False))
     others = activities.where(~is_secondary | F.col("platform").isNull()).withColumn("removed", F.lit(False))
-    return others.unionByName(flagged)
+    return others.unionByName(kept).unionByName(removed)
 
 
 def dedup_activities(

@@ -31,7 +31,9 @@ def record_sync(sync_log: DataFrame) -> DataFrame:
     time any one is returned whole.
     """
     cols = schemas.columns("sync_log")
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("last_sync_at"))
+    # Among runs sharing the latest time, prefer a deterministic one so reruns agree.
+    order = F.struct("last_sync_at", "last_sync_from", "records_added", "status", "error_message")
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
     return sync_log.groupBy(A, "platform").agg(latest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 

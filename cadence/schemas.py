@@ -59,7 +59,19 @@ def schema(name: str) -> StructType:
 
 
 def columns(name: str) -> list[str]:
-    return [f.name for f in schema(name).fields]
+    """Column names in order, read from the DDL text (no session needed)."""
+    if name not in TABLE_DDL:
+        raise ValueError(f"unknown table: {name!r}")
+    names, depth, start, ddl = [], 0, 0, TABLE_DDL[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
 
 
 # Normalised activity records carry their version: when and in which response they were fetched.
