@@ -225,3 +225,176 @@ def record_sync_job(spark, root):
 
 def sync_status_job(spark, root):
     return status.sync_status(_read(spark, root, "sync_log"), _read(spark, root, "activities"))
+
+
+# -- landing and normalisers -------------------------------------------------------------------
+
+def _landing(spark, root):
+    from cadence.sources.landing import read_landing
+
+    sess.configure(spark)
+    return read_landing(spark, root)
+
+
+def read_payloads_job(spark, root):
+    from cadence.sources.landing import read_payloads
+
+    return read_payloads(_landing(spark, root))
+
+
+def landing_rejects_job(spark, root):
+    """Write the rejects table of the landed batch and return it."""
+    from cadence.sources.landing import landing_rejects
+
+    return write_and_read(spark, landing_rejects(_landing(spark, root)), "rejects")
+
+
+def landing_quality_job(spark, root):
+    from cadence.sources.landing import landing_quality
+
+    return landing_quality(_landing(spark, root))
+
+
+def union_platforms_job(spark, root):
+    from cadence.operators.platforms import union_platforms
+
+    return union_platforms(_landing(spark, root))
+
+
+def _view(name):
+    from cadence.plans import landing_views
+
+    return getattr(landing_views, name)
+
+
+def garmin_activities_job(spark, root):
+    return _view("garmin_activities")(_landing(spark, root))
+
+
+def strava_activities_job(spark, root):
+    return _view("strava_activities")(_landing(spark, root))
+
+
+def google_fit_activities_job(spark, root):
+    return _view("google_fit_activities")(_landing(spark, root))
+
+
+def suunto_activities_job(spark, root):
+    return _view("suunto_activities")(_landing(spark, root))
+
+
+def session_totals_job(spark, root):
+    return _view("session_totals")(_landing(spark, root))
+
+
+def sleep_stage_minutes_job(spark, root):
+    return _view("sleep_stage_minutes")(_landing(spark, root))
+
+
+def garmin_sleep_job(spark, root):
+    return _view("garmin_sleep")(_landing(spark, root))
+
+
+def google_fit_sleep_job(spark, root):
+    return _view("google_fit_sleep")(_landing(spark, root))
+
+
+def garmin_body_battery_job(spark, root):
+    return _view("garmin_body_battery")(_landing(spark, root))
+
+
+def garmin_hrv_job(spark, root):
+    return _view("garmin_hrv")(_landing(spark, root))
+
+
+def garmin_body_metrics_job(spark, root):
+    return _view("garmin_body_metrics")(_landing(spark, root))
+
+
+def google_fit_weight_job(spark, root):
+    return _view("google_fit_weight")(_landing(spark, root))
+
+
+def sync_window_filter_job(spark, root):
+    return _view("sync_window_filter")(_landing(spark, root))
+
+
+# -- merges and syncs ----------------------------------------------------------------------------
+
+def _warehouse(spark, root, name):
+    from cadence.plans.sync import Warehouse
+
+    sess.configure(spark)
+    tables = {k: read_table(spark, root, k) for k in ("activities", "sleep", "hrv", "body_metrics", "sync_log")}
+    return Warehouse(spark, sess.new_run_dir(spark, name)).initialise(tables)
+
+
+def _upsert_job(spark, root, kind, versions_of):
+    from cadence.operators import upsert
+
+    wh = _warehouse(spark, root, f"upsert-{kind}")
+    upsert.upsert(spark, wh.path(kind), kind, versions_of(_landing(spark, root)))
+    return wh.current(kind)
+
+
+def upsert_activities_job(spark, root):
+    """Merge every landed activity version into a copy of the activities table."""
+    from cadence.operators.platforms import activity_versions
+
+    return _upsert_job(spark, root, "activities", lambda l: activity_versions(l).drop("start_instant"))
+
+
+def upsert_sleep_job(spark, root):
+    from cadence.operators.platforms import sleep_versions
+
+    return _upsert_job(spark, root, "sleep", sleep_versions)
+
+
+def upsert_hrv_job(spark, root):
+    from cadence.operators.platforms import hrv_versions
+
+    return _upsert_job(spark, root, "hrv", hrv_versions)
+
+
+def upsert_body_metrics_job(spark, root):
+    from cadence.operators.platforms import body_versions
+
+    return _upsert_job(spark, root, "body_metrics", body_versions)
+
+
+def sync_all_platforms_job(spark, root):
+    """Sync the whole landing batch (default window) into a fresh copy of the tables."""
+    from cadence.plans.sync import run_sync
+
+    return run_sync(_warehouse(spark, root, "sync-all"), _landing(spark, root), "all")
+
+
+def sync_one_platform_job(spark, root):
+    """Sync only garmin's landed responses, then dedup the touched activities."""
+    from cadence.plans.sync import run_sync
+
+    return run_sync(_warehouse(spark, root, "sync-garmin"), _landing(spark, root), "garmin")
+
+
+def full_history_backfill_job(spark, root):
+    """Rebuild from everything landed since 2010-01-01; return the deduplicated activities."""
+    from cadence.plans.sync import run_sync
+
+    wh = _warehouse(spark, root, "backfill")
+    run_sync(wh, _landing(spark, root), "all", full_history=True)
+    return wh.deduplicated()
+
+
+def sync_error_report_job(spark, root):
+    from cadence.plans.sync import sync_error_report
+
+    return sync_error_report(_landing(spark, root))
+
+
+def sync_summary_job(spark, root):
+    from cadence.plans.sync import run_sync, sync_summary
+
+    wh = _warehouse(spark, root, "sync-summary")
+    landing = _landing(spark, root)
+    run_sync(wh, landing, "all")
+    return sync_summary(wh, landing, "all")
