@@ -9,36 +9,40 @@ from pyspark.sql import functions as F
 
 from cadence.functions.rules import blank_to_null, map_literal
 
-REC = F.col("rec")
+RECORD_COLUMN = "rec"
 
 
-def get(path: str, type_: str, rec: Column = REC) -> Column:
+def _r(rec: Column | None) -> Column:
+    return F.col(RECORD_COLUMN) if rec is None else rec
+
+
+def get(path: str, type_: str, rec: Column | None = None) -> Column:
     """The value at ``path`` cast to ``type_``; NULL when absent, JSON null or not castable."""
-    return F.try_variant_get(rec, path, type_)
+    return F.try_variant_get(_r(rec), path, type_)
 
 
-def text(path: str, rec: Column = REC) -> Column:
+def text(path: str, rec: Column | None = None) -> Column:
     return get(path, "string", rec)
 
 
-def number(path: str, rec: Column = REC) -> Column:
+def number(path: str, rec: Column | None = None) -> Column:
     """A numeric value as DOUBLE; numeric strings are accepted."""
     return get(path, "double", rec)
 
 
-def strict_number(path: str, rec: Column = REC) -> Column:
+def strict_number(path: str, rec: Column | None = None) -> Column:
     """A numeric value as DOUBLE, or NULL when it is text, a boolean, an object or an array."""
-    raw = F.to_json(F.try_variant_get(rec, path, "variant"))
+    raw = F.to_json(F.try_variant_get(_r(rec), path, "variant"))
     is_num = raw.rlike(r"^-?[0-9]")
     return F.when(is_num, get(path, "double", rec))
 
 
-def epoch_ms(path: str, rec: Column = REC) -> Column:
+def epoch_ms(path: str, rec: Column | None = None) -> Column:
     """Epoch milliseconds given as a number or as decimal text."""
     return get(path, "bigint", rec)
 
 
-def decimal_text(path: str, rec: Column = REC) -> Column:
+def decimal_text(path: str, rec: Column | None = None) -> Column:
     """An id as text: numbers in decimal, strings as they are."""
     return text(path, rec)
 

@@ -15,7 +15,6 @@ from cadence.functions.rules import (
     zero_to_null,
 )
 from cadence.operators.platforms.common import (
-    REC,
     decimal_text,
     get,
     number,
@@ -80,7 +79,7 @@ def activities(records: DataFrame, as_of=None) -> DataFrame:
         number("$.avgPower").alias("avg_power_w"),
         number("$.activityTrainingLoad").alias("training_load"),
         number("$.vO2MaxValue").alias("vo2max_estimate"),
-        F.to_json(REC).alias("raw_json"),
+        F.to_json(F.col("rec")).alias("raw_json"),
         "fetched_at", "seq", "pos",
         text("$.startTimeGMT").try_cast("timestamp_ntz").alias("start_instant"),
     )
@@ -114,7 +113,7 @@ def sleep(records: DataFrame) -> DataFrame:
         _minutes("$.dailySleepDTO.remSleepSeconds").alias("rem_min"),
         _minutes("$.dailySleepDTO.lightSleepSeconds").alias("light_min"),
         _minutes("$.dailySleepDTO.awakeSleepSeconds").alias("awake_min"),
-        F.to_json(REC).alias("raw_json"),
+        F.to_json(F.col("rec")).alias("raw_json"),
         "fetched_at", "seq", "pos",
     )
 
@@ -125,8 +124,8 @@ def body_battery(records: DataFrame) -> DataFrame:
     The day object is the response, or its first element when the response is an array.  Levels
     are the second items of entries that are arrays of two or more items with a numeric second item.
     """
-    first = F.try_element_at(F.try_variant_get(REC, "$", "array<variant>"), F.lit(1))
-    day_obj = F.coalesce(first, REC)
+    first = F.try_element_at(F.try_variant_get(F.col("rec"), "$", "array<variant>"), F.lit(1))
+    day_obj = F.coalesce(first, F.col("rec"))
     entries = F.coalesce(
         F.try_variant_get(day_obj, "$.bodyBatteryValuesArray", "array<variant>"), F.array().cast("array<variant>")
     )
@@ -199,7 +198,7 @@ def hrv(hrv_records: DataFrame, battery_records: DataFrame) -> DataFrame:
 
 def body_metrics(weight_records: DataFrame, stress_records: DataFrame) -> DataFrame:
     """Body rows: a day's first weigh-in (grams to kg, 2 decimals) with its average stress."""
-    first = F.try_element_at(F.try_variant_get(REC, "$.dateWeightList", "array<variant>"), F.lit(1))
+    first = F.try_element_at(F.try_variant_get(F.col("rec"), "$.dateWeightList", "array<variant>"), F.lit(1))
     grams = number("$.weight", first)
     w = _latest_per_fetch(
         weight_records.select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.rules import epoch_ms_to_utc, epoch_ns_to_utc, first_present_text, round2_like_python
-from cadence.operators.platforms.common import REC, decimal_text, epoch_ms, get, platform_id, sport_from_code, text
+from cadence.operators.platforms.common import decimal_text, epoch_ms, get, platform_id, sport_from_code, text
 
 PLATFORM = "google_fit"
 SLEEP_TYPE = 72
@@ -102,8 +102,8 @@ def _attribute(sessions: DataFrame, points: DataFrame) -> DataFrame:
     return by_day.select(*cols).unionByName(by_athlete.select(*cols))
 
 
-def _fp_values(rec: Column = REC) -> Column:
-    vals = F.coalesce(F.try_variant_get(rec, "$.value", "array<variant>"), F.array().cast("array<variant>"))
+def _fp_values(rec: Column | None = None) -> Column:
+    vals = F.coalesce(F.try_variant_get(F.col("rec") if rec is None else rec, "$.value", "array<variant>"), F.array().cast("array<variant>"))
     return F.filter(F.transform(vals, lambda v: F.try_variant_get(v, "$.fpVal", "double")), lambda x: x.isNotNull())
 
 
@@ -131,7 +131,7 @@ def sleep_stage_minutes(sessions: DataFrame, segments: DataFrame) -> DataFrame:
     Each segment is truncated to whole minutes before summing; a stage without segments is NULL.
     """
     s = _session_bounds(sessions).where(F.col("activity_type") == F.lit(SLEEP_TYPE))
-    vals = F.coalesce(F.try_variant_get(REC, "$.value", "array<variant>"), F.array().cast("array<variant>"))
+    vals = F.coalesce(F.try_variant_get(F.col("rec"), "$.value", "array<variant>"), F.array().cast("array<variant>"))
     stage = F.try_element_at(
         F.filter(F.transform(vals, lambda v: F.try_variant_get(v, "$.intVal", "int")), lambda x: x.isNotNull()), F.lit(1)
     )
@@ -162,7 +162,7 @@ def activities(sessions: DataFrame, totals: DataFrame, as_of=None) -> DataFrame:
         sport_from_code(_activity_type(), SPORTS).alias("sport_type"),
         first_present_text(text("$.name"), text("$.description")).alias("title"),
         F.when(end_ms > start_ms, ((end_ms - start_ms) / F.lit(1000.0)).try_cast("int")).alias("duration_sec"),
-        F.to_json(REC).alias("raw_json"),
+        F.to_json(F.col("rec")).alias("raw_json"),
         "fetched_at", "seq", "pos",
         start.alias("start_instant"),
     )
@@ -197,7 +197,7 @@ def sleep(sessions: DataFrame, stages: DataFrame) -> DataFrame:
         epoch_ms_to_utc(end_ms).alias("sleep_end"),
         F.when(end_ms > start_ms, F.floor((end_ms - start_ms) / F.lit(60000)).cast("int")).alias("duration_min"),
         F.lit(None).cast("int").alias("score"),
-        F.to_json(REC).alias("raw_json"),
+        F.to_json(F.col("rec")).alias("raw_json"),
         external_id.alias("session_id"),
         "fetched_at", "seq", "pos",
     )
@@ -222,6 +222,6 @@ def weight(points: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("stress_avg"),
         F.lit(None).cast("double").alias("respiration_avg"),
         F.lit(None).cast("double").alias("spo2_avg"),
-        F.to_json(REC).alias("raw_json"),
+        F.to_json(F.col("rec")).alias("raw_json"),
         "fetched_at", "seq", "pos",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.rules import first_present_number, first_present_text, instant_to_utc_wall, truncate_int, truncate_nonzero_int
-from cadence.operators.platforms.common import REC, decimal_text, number, platform_id, sport_from_name, text
+from cadence.operators.platforms.common import decimal_text, number, platform_id, sport_from_name, text
 from cadence.plans.defaults import AS_OF
 
 PLATFORM = "strava"
@@ -60,7 +60,7 @@ def activities(records: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
         number("$.average_watts").alias("avg_power_w"),
         number("$.suffer_score").alias("training_load"),
         F.lit(None).cast("double").alias("vo2max_estimate"),
-        F.to_json(REC).alias("raw_json"),
+        F.to_json(F.col("rec")).alias("raw_json"),
         "fetched_at", "seq", "pos",
         instant_to_utc_wall(text("$.start_date").try_cast("timestamp")).alias("start_instant"),
     )

@@ -13,7 +13,7 @@ from cadence.functions.rules import (
     truncate_int,
     truncate_nonzero_int,
 )
-from cadence.operators.platforms.common import REC, epoch_ms, get, number, platform_id, sport_from_code, strict_number, text
+from cadence.operators.platforms.common import epoch_ms, get, number, platform_id, sport_from_code, strict_number, text
 
 PLATFORM = "suunto"
 
@@ -68,7 +68,7 @@ def activities(records: DataFrame, as_of=None) -> DataFrame:
         F.lit(None).cast("double").alias("avg_power_w"),
         F.lit(None).cast("double").alias("training_load"),
         F.lit(None).cast("double").alias("vo2max_estimate"),
-        F.to_json(REC).alias("raw_json"),
+        F.to_json(F.col("rec")).alias("raw_json"),
         "fetched_at", "seq", "pos",
         start.alias("start_instant"),
     )
