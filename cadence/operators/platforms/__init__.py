@@ -38,6 +38,8 @@ class Platform:
     datasets: tuple[str, ...]
     normalise: Callable[[DataFrame, object], DataFrame]
     window_by_day: bool = False
+    # Where the records sit in each dataset's responses, for datasets the landing reader does not know.
+    locations: dict[str, Callable] | None = None
 
 
 def _google_fit_activities(records: DataFrame, as_of) -> DataFrame:
@@ -54,28 +56,37 @@ PLATFORMS: dict[str, Platform] = {
 }
 
 
-def register_platform(platform: Platform, record_locations: dict[str, Callable] | None = None) -> None:
-    """Add a platform: its normaliser and, for new datasets, where the records sit in a response."""
-    for dataset, location in (record_locations or {}).items():
+def with_platform(platform: Platform, registry: dict[str, Platform] | None = None) -> dict[str, Platform]:
+    """A registry with one more platform; the default registry is left as it is."""
+    return {**(PLATFORMS if registry is None else registry), platform.name: platform}
+
+
+def register_platform(platform: Platform) -> None:
+    """Add a platform to the default registry used by every job of this process."""
+    for dataset, location in (platform.locations or {}).items():
         register_record_location(platform.name, dataset, location)
     PLATFORMS[platform.name] = platform
 
 
-def records_of(landing: DataFrame, platform: str, datasets) -> DataFrame:
+def records_of(landing: DataFrame, platform: str, datasets, locations: dict[str, Callable] | None = None) -> DataFrame:
     """Usable records of one platform's datasets, activity records without an id removed."""
-    recs = with_id_check(payload_records(landing, [(platform, d) for d in datasets]))
+    extra = {(platform, d): f for d, f in (locations or {}).items()}
+    recs = with_id_check(payload_records(landing, [(platform, d) for d in datasets], extra))
     return recs.where(F.col("id_ok")).drop("id_ok")
 
 
-def platform_activities(landing: DataFrame, name: str, as_of=AS_OF) -> DataFrame:
-    p = PLATFORMS[name]
-    return p.normalise(records_of(landing, p.name, p.datasets), as_of).select(*ACTIVITY_VERSION_COLUMNS)
+def platform_activities(landing: DataFrame, name: str, as_of=AS_OF, registry: dict[str, Platform] | None = None) -> DataFrame:
+    p = (PLATFORMS if registry is None else registry)[name]
+    recs = records_of(landing, p.name, p.datasets, p.locations)
+    return p.normalise(recs, as_of).select(*ACTIVITY_VERSION_COLUMNS)
 
 
-def activity_versions(landing: DataFrame, as_of=AS_OF, platforms=None) -> DataFrame:
+def activity_versions(landing: DataFrame, as_of=AS_OF, platforms=None,
+                      registry: dict[str, Platform] | None = None) -> DataFrame:
     """Every platform's activity versions in one table, with the helper ``start_instant``."""
-    names = list(PLATFORMS) if platforms is None else [p for p in platforms if p in PLATFORMS]
-    parts = [platform_activities(landing, n, as_of) for n in names]
+    registry = PLATFORMS if registry is None else registry
+    names = list(registry) if platforms is None else [p for p in platforms if p in registry]
+    parts = [platform_activities(landing, n, as_of, registry) for n in names]
     if not parts:
         return payload_records(landing, []).select(
             *[F.lit(None).alias(c) for c in ACTIVITY_VERSION_COLUMNS]
@@ -83,9 +94,13 @@ def activity_versions(landing: DataFrame, as_of=AS_OF, platforms=None) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
-def union_platforms(landing: DataFrame, as_of=AS_OF) -> DataFrame:
-    """All platforms' normalised activity records in one schema, every version kept."""
-    return activity_versions(landing, as_of).select(*schemas.ACTIVITY_RECORD_COLUMNS)
+def union_platforms(landing: DataFrame, as_of=AS_OF, registry: dict[str, Platform] | None = None) -> DataFrame:
+    """All platforms' normalised activity records in one schema, every version kept.
+
+    ``registry`` (default: the built-in platforms) decides which platforms take part, so a
+    caller-supplied platform joins the union without touching the others.
+    """
+    return activity_versions(landing, as_of, registry=registry).select(*schemas.ACTIVITY_RECORD_COLUMNS)
 
 
 # -- daily kinds ---------------------------------------------------------------------------------

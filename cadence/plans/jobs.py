@@ -398,3 +398,58 @@ def sync_summary_job(spark, root):
     landing = _landing(spark, root)
     run_sync(wh, landing, "all")
     return sync_summary(wh, landing, "all")
+
+
+# -- streams -------------------------------------------------------------------------------------
+
+def incremental_sync_stream_job(spark, root):
+    """Stream the landing files into a fresh copy of the tables; return the deduplicated activities."""
+    from cadence.streaming import incremental as inc
+
+    wh = _warehouse(spark, root, "stream")
+    return inc.incremental_sync_stream(spark, inc.landing_source_path(spark, root), wh, wh.path("stream-checkpoint"))
+
+
+def rolling_load_stream_job(spark, root):
+    from cadence.streaming import incremental as inc
+
+    wh = _warehouse(spark, root, "rolling-stream")
+    return inc.rolling_load_stream(
+        spark, inc.landing_source_path(spark, root), wh, read_table(spark, root, "athletes"), wh.path("stream-checkpoint")
+    )
+
+
+def anomaly_alerts_stream_job(spark, root):
+    from cadence.streaming import incremental as inc
+
+    wh = _warehouse(spark, root, "alerts-stream")
+    return inc.anomaly_alerts_stream(spark, inc.landing_source_path(spark, root), wh, wh.path("stream-checkpoint"))
+
+
+# -- exports and ad hoc queries ------------------------------------------------------------------
+
+def export_json_job(spark, root):
+    """Export the activities table as JSON Lines into a fresh folder; return the documents."""
+    from cadence.sources.export import export_json
+
+    return export_json(spark, _read(spark, root, "activities"), sess.join_path(sess.new_run_dir(spark, "export"), "activities"))
+
+
+# A representative ad hoc question: weekly activity counts per platform beside average sleep score.
+ADHOC_EXAMPLE = """
+WITH weekly AS (
+  SELECT athlete_id, platform, date_trunc('WEEK', date) AS week, count(*) AS activities
+  FROM activities GROUP BY athlete_id, platform, date_trunc('WEEK', date)
+), nights AS (
+  SELECT athlete_id, date_trunc('WEEK', date) AS week, avg(score) AS sleep_score
+  FROM sleep GROUP BY athlete_id, date_trunc('WEEK', date)
+)
+SELECT w.athlete_id, w.platform, CAST(w.week AS DATE) AS week, w.activities, n.sleep_score
+FROM weekly w LEFT JOIN nights n ON n.athlete_id = w.athlete_id AND n.week = w.week
+"""
+
+
+def adhoc_sql_job(spark, root):
+    from cadence.plans.adhoc import QUERY_TABLES, adhoc_sql
+
+    return adhoc_sql(spark, {t: _read(spark, root, t) for t in QUERY_TABLES}, ADHOC_EXAMPLE)

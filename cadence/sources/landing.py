@@ -86,15 +86,17 @@ def usable(landing: DataFrame) -> Column:
     )
 
 
-def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = None) -> DataFrame:
+def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = None,
+                    locations: dict[tuple[str, str], Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per record per usable landing row, with the record as VARIANT ``rec``.
 
     ``only`` restricts the (platform, dataset) pairs; the filter is pushed to the Parquet scan, so a
     normaliser reads and parses only its own responses.  ``pos`` is the 0-based position of the
     record in its response.
     """
-    pairs = only if only is not None else list(RECORD_LOCATIONS)
-    pairs = [p for p in pairs if p in RECORD_LOCATIONS]
+    known = {**RECORD_LOCATIONS, **(locations or {})}
+    pairs = only if only is not None else list(known)
+    pairs = [p for p in pairs if p in known]
     if not pairs:
         return landing.where(F.lit(False)).select(
             *LANDING_META, F.lit(0).alias("pos"), F.lit(None).cast("variant").alias("rec")
@@ -108,7 +110,7 @@ def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = Non
     located = None
     for platform, dataset in pairs:
         case = (F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset))
-        arr = RECORD_LOCATIONS[(platform, dataset)](F.col("v"))
+        arr = known[(platform, dataset)](F.col("v"))
         located = F.when(case, arr) if located is None else located.when(case, arr)
     return rows.select(*LANDING_META, F.posexplode(located).alias("pos", "rec")).withColumn(
         "pos", F.col("pos").cast("int")
