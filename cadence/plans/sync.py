@@ -170,15 +170,21 @@ def offered_records(versions: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "all", since=None, until=None,
-             full_history: bool = False, as_of=AS_OF, batch: str = "batch") -> DataFrame:
-    """Sync one landing batch into the warehouse; returns the run-log rows it appended."""
+             full_history: bool = False, as_of=AS_OF, batch: str = "batch",
+             partners: DataFrame | None = None) -> DataFrame:
+    """Sync one landing batch into the warehouse; returns the run-log rows it appended.
+
+    ``partners`` are earlier responses that records of this batch combine with (see
+    ``cadence.streaming.archive``); they are normalised together with the batch.
+    """
     spark = warehouse.spark
     names = _platforms(platform)
     if platform not in (None, "", "all"):
         landing = landing.where(F.col("platform") == F.lit(platform))
     start, end = resolve_window(since, until, full_history, as_of)
     warehouse._write_rejects(landing_rejects(landing), batch)
-    versions = {k: v.persist() for k, v in windowed_versions(landing, names, start, end, as_of).items()}
+    source = landing if partners is None else landing.unionByName(partners)
+    versions = {k: v.persist() for k, v in windowed_versions(source, names, start, end, as_of).items()}
     touched_activity_months: list[str] = []
     for kind, v in versions.items():
         incoming = upsert.upsert(spark, warehouse.path(kind), kind, v)
