@@ -127,29 +127,27 @@ def correlation_matrix(tables: dict[str, DataFrame], athletes: DataFrame,
                        date_from=HISTORY_FROM, date_to=HISTORY_TO) -> DataFrame:
     """Correlation and paired-day count for each of the 55 metric pairs, per athlete.
 
-    One pass: every pair's statistics are conditional aggregates of the same per-athlete grouping
-    of the wide daily table; the result is then unpivoted to one row per pair.
+    Each athlete-day of the wide daily table yields one (pair, x, y) row per pair of metrics both
+    present that day; one grouping by (athlete, pair) then computes every pair's statistics with
+    four aggregates, merged map-side before the shuffle.
     """
     wide = daily_metrics_wide(tables, date_from, date_to)
     pairs = [(a, b) for i, a in enumerate(METRIC_ORDER) for b in METRIC_ORDER[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs.append(F.struct(F.count_if(both).alias("n"), pearson(x, y).alias("correlation")).alias(f"p{i}"))
-    stats = wide.groupBy(A).agg(*aggs)
-    long = stats.select(
-        A,
-        F.explode(F.array(*[
-            F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.col(f"p{i}.n").alias("n"),
-                     F.col(f"p{i}.correlation").alias("correlation"))
-            for i, (a, b) in enumerate(pairs)
-        ])).alias("p"),
-    ).select(A, "p.*")
+    points = F.filter(
+        F.array(*[
+            F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+            for a, b in pairs
+        ]),
+        lambda p: p["x"].isNotNull() & p["y"].isNotNull(),
+    )
+    long = wide.select(A, F.explode(points).alias("p")).select(A, "p.*")
+    stats = long.groupBy(A, "metric_a", "metric_b").agg(
+        F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("correlation")
+    )
     grid = athletes.select(A, F.explode(F.array(*[
         F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b")) for a, b in pairs
     ])).alias("p")).select(A, "p.*")
-    return grid.join(long, [A, "metric_a", "metric_b"], "left").select(
+    return grid.join(stats, [A, "metric_a", "metric_b"], "left").select(
         A, "metric_a", "metric_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "correlation"
     )
 

@@ -139,8 +139,10 @@ class Warehouse:
         if not months:
             return
         rows = upsert.read_stored(self.spark, self.path("activities"), "activities").where(F.col("month").isin(months))
+        present = {r[0] for r in rows.select("month").distinct().collect()}
         kept = dedup.dedup_activities(rows.drop("month"))
-        upsert.write_months(self.spark, upsert.with_month(kept).checkpoint(eager=True), self.path("activities_deduped"), months)
+        emptied = [m for m in months if m not in present]
+        upsert.write_months(self.spark, upsert.with_month(kept), self.path("activities_deduped"), emptied)
 
 
 def _platforms(platform: str | None) -> list[str]:

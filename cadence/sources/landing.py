@@ -20,7 +20,18 @@ LANDING_META = ["athlete_id", "platform", "dataset", "request_date", "fetched_at
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Scan ``<root>/landing.parquet`` with the landing schema, never inferred."""
-    return spark.read.schema(schemas.schema("landing")).parquet(join_path(root, "landing.parquet"))
+    return spread(spark.read.schema(schemas.schema("landing")).parquet(join_path(root, "landing.parquet")))
+
+
+def spread(landing: DataFrame) -> DataFrame:
+    """Parsing payloads is CPU-bound: when a scan yields fewer splits than the cluster has cores
+    (a few large row groups), spread the responses over all cores first.  A scan of many files
+    already has enough splits and is left as it is."""
+    spark = landing.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() < cores:
+        return landing.repartition(cores)
+    return landing
 
 
 def _array(v: Column, path: str = "$") -> Column:
@@ -53,7 +64,7 @@ def bucket_points(v: Column) -> Column:
 
 
 def whole_response(v: Column) -> Column:
-    return F.array(v)
+    return F.when(v.isNotNull(), F.array(v))
 
 
 # Where the records of each (platform, dataset) are inside a response.
@@ -79,13 +90,6 @@ def register_record_location(platform: str, dataset: str, location: Callable[[Co
     RECORD_LOCATIONS[(platform, dataset)] = location
 
 
-def usable(landing: DataFrame) -> Column:
-    """Responses that carry data: not a login, not a failed fetch, parsable JSON."""
-    return (
-        (F.col("dataset") != F.lit("auth")) & F.col("error").isNull() & F.try_parse_json(F.col("payload")).isNotNull()
-    )
-
-
 def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = None,
                     locations: dict[tuple[str, str], Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per record per usable landing row, with the record as VARIANT ``rec``.
@@ -104,9 +108,10 @@ def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = Non
     wanted = F.lit(False)
     for platform, dataset in pairs:
         wanted = wanted | ((F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset)))
+    # Unparsable payloads locate no records; no separate filter, so each payload is parsed once.
     rows = landing.where(wanted & (F.col("dataset") != F.lit("auth")) & F.col("error").isNull()).select(
         *LANDING_META, F.try_parse_json(F.col("payload")).alias("v")
-    ).where(F.col("v").isNotNull())
+    )
     located = None
     for platform, dataset in pairs:
         case = (F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset))
@@ -170,14 +175,17 @@ def landing_rejects(landing: DataFrame) -> DataFrame:
     Reasons: ``auth_failed``, ``fetch_error``, ``bad_json`` (one row per landing row), and
     ``missing_id`` (one row per record).
     """
-    reason = (
-        F.when(F.col("dataset") == F.lit("auth"), F.lit("auth_failed"))
-        .when(F.col("error").isNotNull(), F.lit("fetch_error"))
-        .when(F.try_parse_json(F.col("payload")).isNull(), F.lit("bad_json"))
+    no_pos = F.lit(None).cast("int").alias("pos")
+    is_auth = F.col("dataset") == F.lit("auth")
+    fetch_failed = landing.where(is_auth | F.col("error").isNotNull()).select(
+        *LANDING_META, no_pos,
+        F.when(is_auth, F.lit("auth_failed")).otherwise(F.lit("fetch_error")).alias("reason"), "error",
     )
-    failed = landing.select(*LANDING_META, F.lit(None).cast("int").alias("pos"), reason.alias("reason"), "error").where(
-        F.col("reason").isNotNull()
+    # Only responses that were fetched are parsed, once, in the filter.
+    bad_json = landing.where(~is_auth & F.col("error").isNull() & F.try_parse_json(F.col("payload")).isNull()).select(
+        *LANDING_META, no_pos, F.lit("bad_json").alias("reason"), "error"
     )
+    failed = fetch_failed.unionByName(bad_json)
     missing = (
         with_id_check(payload_records(landing, list(ID_RULES)))
         .where(~F.col("id_ok"))
