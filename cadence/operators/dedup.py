@@ -5,13 +5,27 @@ from the secondary one (strava).  Two rows are the same workout when they belong
 athlete, day and sport (NULL sports match each other) and their duration and distance are each
 within a relative tolerance; a missing measure matches anything.  Matching is many-to-many.
 
-All three jobs partition the work by ``(athlete_id, date, sport_type)``: a pair never crosses a day,
-so a hot athlete is spread over all of their days, and the tolerance test runs as the residual
-condition of the equi-join rather than on a materialised candidate list.
+The matching never compares every primary row of a day with every secondary row.  Two values
+within the tolerance lie in the same or in adjacent buckets of width ``-ln(1 - pct)`` on a log
+scale, so a measure present on both sides becomes an equi-join key: the primary side is
+replicated to the neighbouring buckets and the exact tolerance test remains as the residual
+condition.  Pairs are split by which measures are present on both sides, so each pair is found by
+exactly one sub-join:
+
+* both measures present on both sides: keys (duration bucket, distance bucket);
+* only duration (or only distance) present on both sides: that measure's bucket;
+* neither: every such pair matches by definition.  Listing those pairs is inherent to the output;
+  the dedup itself only needs to know that one exists, which a per-day summary of the primary rows
+  answers without pairing anything.
+
+All sub-joins are keyed by ``(athlete_id, date, sport_type)`` first, so a hot athlete is spread over
+their days and, within a day, over the measure buckets.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,33 +34,85 @@ from cadence.functions.rules import within_pct
 DEFAULT_PCT = 0.05
 PRIMARY = "garmin"
 SECONDARY = "strava"
+A = "athlete_id"
+GROUP = ["athlete_id", "date", "sport_type"]
+
+
+def _bucket(x: Column, width: float) -> Column:
+    """(sign, log-bucket) of a value; 0 is its own bucket.  Values of opposite sign never match."""
+    sign = F.signum(x).cast("int")
+    k = F.floor(F.log(F.abs(x)) / F.lit(width))
+    return F.struct(sign.alias("s"), F.when(x != 0, k).otherwise(F.lit(0)).alias("k"))
+
+
+def _neighbours(x: Column, width: float) -> Column:
+    """The buckets a matching value can fall in: the value's own and the two adjacent ones."""
+    b = _bucket(x, width)
+    return F.when(
+        b["s"] == 0, F.array(b)
+    ).otherwise(F.array(*[F.struct(b["s"].alias("s"), (b["k"] + d).alias("k")) for d in (-1, 0, 1)]))
+
 
+def _width(pct: float) -> float:
+    # Slightly wider than -ln(1 - pct), so that rounding never separates two matching values by
+    # more than one bucket; the residual test stays exact.
+    return -math.log(1.0 - pct) * 1.0001
 
-def _side(activities: DataFrame, platform: str, prefix: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    cols = [
-        F.col("athlete_id").alias(f"{prefix}_athlete_id"),
-        F.col("date").alias(f"{prefix}_date"),
-        F.col("sport_type").alias(f"{prefix}_sport"),
-        F.col("id").alias(f"{prefix}_id"),
-        F.col("duration_sec").alias(f"{prefix}_duration"),
-        F.col("distance_m").alias(f"{prefix}_distance"),
-    ] + [F.col(c).alias(f"{prefix}_{c}") for c in extra]
-    return activities.where(F.col("platform") == F.lit(platform)).select(*cols)
 
+def _sides(activities: DataFrame, primary: str, secondary: str):
+    cols = [A, "date", "sport_type", "id", "duration_sec", "distance_m"]
+    g = activities.where(F.col("platform") == F.lit(primary)).select(*cols)
+    s = activities.where(F.col("platform") == F.lit(secondary)).select(*cols)
+    return g, s
 
-def _same_workout(pct: float, g: str = "g", s: str = "s") -> Column:
-    def sc(name: str) -> Column:
-        return F.col(f"{s}_{name}")
 
+def _prefixed(df: DataFrame, p: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{p}_{c}") for c in df.columns])
+
+
+def _group_match(gp: str = "g", sp: str = "s") -> Column:
     return (
-        (F.col(f"{g}_athlete_id") == sc("athlete_id"))
-        & (F.col(f"{g}_date") == sc("date"))
-        & F.col(f"{g}_sport").eqNullSafe(sc("sport"))
-        & within_pct(F.col(f"{g}_duration"), sc("duration"), pct)
-        & within_pct(F.col(f"{g}_distance"), sc("distance"), pct)
+        (F.col(f"{gp}_athlete_id") == F.col(f"{sp}_athlete_id"))
+        & (F.col(f"{gp}_date") == F.col(f"{sp}_date"))
+        & F.col(f"{gp}_sport_type").eqNullSafe(F.col(f"{sp}_sport_type"))
+    )
+
+
+def _tolerance(pct: float) -> Column:
+    return within_pct(F.col("g_duration_sec"), F.col("s_duration_sec"), pct) & within_pct(
+        F.col("g_distance_m"), F.col("s_distance_m"), pct
     )
 
 
+def _present(p: str, measure: str) -> Column:
+    return F.col(f"{p}_{measure}").isNotNull()
+
+
+# Sub-joins with banded keys: (measures banded, primary filter, secondary filter).
+def _banded_cases():
+    dur, dist = "duration_sec", "distance_m"
+    return [
+        ((dur, dist), _present("g", dur) & _present("g", dist), _present("s", dur) & _present("s", dist)),
+        ((dur,), _present("g", dur) & ~_present("g", dist), _present("s", dur)),
+        ((dur,), _present("g", dur) & _present("g", dist), _present("s", dur) & ~_present("s", dist)),
+        ((dist,), _present("g", dist) & ~_present("g", dur), _present("s", dist)),
+        ((dist,), _present("g", dist) & _present("g", dur), _present("s", dist) & ~_present("s", dur)),
+    ]
+
+
+def _banded_join(g: DataFrame, s: DataFrame, measures, g_filter: Column, s_filter: Column, pct: float, how: str):
+    width = _width(pct)
+    gk, sk = g.where(g_filter), s.where(s_filter)
+    for i, m in enumerate(measures):
+        gk = gk.withColumn(f"b{i}", F.explode(_neighbours(F.col(f"g_{m}"), width)))
+        sk = sk.withColumn(f"b{i}", _bucket(F.col(f"s_{m}"), width))
+    gk = gk.withColumnsRenamed({f"b{i}": f"gb{i}" for i in range(len(measures))})
+    cond = _group_match() & _tolerance(pct)
+    for i in range(len(measures)):
+        cond = cond & (F.col(f"gb{i}") == F.col(f"b{i}"))
+    return sk.join(gk, cond, how)
+
+
 def duplicate_pairs(
     activities: DataFrame, pct: float = DEFAULT_PCT, primary: str = PRIMARY, secondary: str = SECONDARY
 ) -> DataFrame:
@@ -54,40 +120,63 @@ def duplicate_pairs(
 
     Columns: athlete_id, garmin_id, strava_id.
     """
-    g = _side(activities, primary, "g")
-    s = _side(activities, secondary, "s")
-    return g.join(s, _same_workout(pct), "inner").select(
-        F.col("g_athlete_id").alias("athlete_id"),
-        F.col("g_id").alias("garmin_id"),
-        F.col("s_id").alias("strava_id"),
+    g0, s0 = _sides(activities, primary, secondary)
+    g, s = _prefixed(g0, "g"), _prefixed(s0, "s")
+    out = None
+    for measures, gf, sf in _banded_cases():
+        part = _banded_join(g, s, measures, gf, sf, pct, "inner").select(
+            F.col("g_athlete_id").alias(A), F.col("g_id").alias("garmin_id"), F.col("s_id").alias("strava_id")
+        )
+        out = part if out is None else out.unionByName(part)
+    # Pairs where neither measure is present on both sides always match.
+    dur, dist = "duration_sec", "distance_m"
+    no_band = (~_present("g", dur) | ~_present("s", dur)) & (~_present("g", dist) | ~_present("s", dist))
+    wild = s.join(g, _group_match() & no_band, "inner").select(
+        F.col("g_athlete_id").alias(A), F.col("g_id").alias("garmin_id"), F.col("s_id").alias("strava_id")
+    )
+    return out.unionByName(wild)
+
+
+def _removed_keys(activities: DataFrame, pct: float, primary: str, secondary: str) -> DataFrame:
+    """(athlete_id, id) of the secondary rows that duplicate at least one primary row."""
+    g0, s0 = _sides(activities, primary, secondary)
+    g, s = _prefixed(g0, "g"), _prefixed(s0, "s")
+    parts = []
+    for measures, gf, sf in _banded_cases():
+        parts.append(_banded_join(g, s, measures, gf, sf, pct, "left_semi").select("s_athlete_id", "s_id"))
+    # Wildcard matches: a per-day summary of which measure patterns the primary rows have.
+    dur, dist = "duration_sec", "distance_m"
+    summary = g0.groupBy(*GROUP).agg(
+        F.max(F.col(dur).isNull() & F.col(dist).isNull()).alias("no_dur_no_dist"),
+        F.max(F.col(dur).isNull() & F.col(dist).isNotNull()).alias("no_dur"),
+        F.max(F.col(dur).isNotNull() & F.col(dist).isNull()).alias("no_dist"),
+        F.max(F.col(dur).isNotNull() & F.col(dist).isNotNull()).alias("both"),
     )
+    summary = _prefixed(summary, "g")
+    hit = (
+        F.col("g_no_dur_no_dist")
+        | (F.col("g_no_dur") & F.col("s_distance_m").isNull())
+        | (F.col("g_no_dist") & F.col("s_duration_sec").isNull())
+        | (F.col("g_both") & F.col("s_duration_sec").isNull() & F.col("s_distance_m").isNull())
+    )
+    parts.append(s.join(summary, _group_match() & hit, "left_semi").select("s_athlete_id", "s_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("s_athlete_id").alias(A), F.col("s_id").alias("id")).distinct()
 
 
 def flag_removed(
     activities: DataFrame, pct: float = DEFAULT_PCT, primary: str = PRIMARY, secondary: str = SECONDARY
 ) -> DataFrame:
-    """The activities with a boolean ``removed``: true for secondary rows duplicating a primary row.
-
-    Secondary rows are split by a semi join and an anti join against the primary rows of the same
-    athlete, day and sport, so each row is tested once however many pairs it is in; both joins read
-    the same shuffled inputs, which Spark exchanges once and reuses.
-    """
-    g = _side(activities, primary, "g")
+    """The activities with a boolean ``removed``: true for secondary rows duplicating a primary row."""
+    removed = _removed_keys(activities, pct, primary, secondary).withColumn("removed", F.lit(True))
     is_secondary = F.col("platform") == F.lit(secondary)
-    keys = ["s_athlete_id", "s_date", "s_sport", "s_duration", "s_distance"]
-    s_keyed = activities.where(is_secondary).select(
-        "*",
-        F.col("athlete_id").alias("s_athlete_id"),
-        F.col("date").alias("s_date"),
-        F.col("sport_type").alias("s_sport"),
-        F.col("duration_sec").alias("s_duration"),
-        F.col("distance_m").alias("s_distance"),
+    sec = activities.where(is_secondary).join(removed, [A, "id"], "left").withColumn(
+        "removed", F.coalesce(F.col("removed"), F.lit(False))
     )
-    cond = _same_workout(pct)
-    removed = s_keyed.join(g, cond, "left_semi").drop(*keys).withColumn("removed", F.lit(True))
-    kept = s_keyed.join(g, cond, "left_anti").drop(*keys).withColumn("removed", F.lit(False))
     others = activities.where(~is_secondary | F.col("platform").isNull()).withColumn("removed", F.lit(False))
-    return others.unionByName(kept).unionByName(removed)
+    return others.unionByName(sec.select(*activities.columns, "removed"))
 
 
 def dedup_activities(
@@ -97,7 +186,11 @@ def dedup_activities(
 
     Primary rows are kept unchanged; no measure is copied over.  Idempotent.
     """
-    return flag_removed(activities, pct, primary, secondary).where(~F.col("removed")).drop("removed")
+    removed = _removed_keys(activities, pct, primary, secondary)
+    is_secondary = F.col("platform") == F.lit(secondary)
+    sec = activities.where(is_secondary).join(removed, [A, "id"], "left_anti")
+    others = activities.where(~is_secondary | F.col("platform").isNull())
+    return others.unionByName(sec.select(*activities.columns))
 
 
 def merge_json_key(raw_json: Column, key: str, value: Column) -> Column:
@@ -115,19 +208,19 @@ def dedup_lineage(
     """Primary rows that absorbed a duplicate, tagged with the greatest absorbed secondary id.
 
     Columns: athlete_id, id, merged_strava_id, raw_json (with ``merged_strava_id`` set).
-    The pairs are reduced to one row per primary id before the payloads are joined back, so a
-    primary row matched many times is not multiplied.
+    The pairs are reduced to one row per primary id (partial aggregation before the shuffle)
+    before the payloads are joined back, so a primary row matched many times is not multiplied.
     """
     merged = (
         duplicate_pairs(activities, pct, primary, secondary)
-        .groupBy("athlete_id", "garmin_id")
+        .groupBy(A, "garmin_id")
         .agg(F.max("strava_id").alias("merged_strava_id"))
     )
     primary_rows = activities.where(F.col("platform") == F.lit(primary)).select(
-        "athlete_id", F.col("id").alias("garmin_id"), "raw_json"
+        A, F.col("id").alias("garmin_id"), "raw_json"
     )
-    return merged.join(primary_rows, ["athlete_id", "garmin_id"], "inner").select(
-        "athlete_id",
+    return merged.join(primary_rows, [A, "garmin_id"], "inner").select(
+        A,
         F.col("garmin_id").alias("id"),
         "merged_strava_id",
         merge_json_key(F.col("raw_json"), "merged_strava_id", F.col("merged_strava_id")).alias("raw_json"),
@@ -136,12 +229,10 @@ def dedup_lineage(
 
 def with_lineage(activities: DataFrame, pct: float = DEFAULT_PCT) -> DataFrame:
     """The deduplicated activities with the lineage tag written into the surviving rows' payloads."""
-    tags = dedup_lineage(activities, pct).select(
-        "athlete_id", "id", F.col("raw_json").alias("tagged_raw_json")
-    )
+    tags = dedup_lineage(activities, pct).select(A, "id", F.col("raw_json").alias("tagged_raw_json"))
     kept = dedup_activities(activities, pct)
     return (
-        kept.join(tags, ["athlete_id", "id"], "left")
+        kept.join(tags, [A, "id"], "left")
         .withColumn("raw_json", F.coalesce(F.col("tagged_raw_json"), F.col("raw_json")))
         .drop("tagged_raw_json")
         .select(*activities.columns)
