@@ -30,6 +30,10 @@ from cadence.session import join_path
 from cadence.sources.landing import landing_rejects
 
 A = "athlete_id"
+REJECTS_DDL = (
+    "athlete_id BIGINT, platform STRING, dataset STRING, request_date DATE, fetched_at TIMESTAMP, seq BIGINT, "
+    "pos INT, reason STRING, error STRING, batch STRING"
+)
 KINDS = ("activities", "sleep", "hrv", "body_metrics")
 # The kinds each platform delivers.
 DELIVERS = {
@@ -112,7 +116,7 @@ class Warehouse:
         return self.spark.read.schema(schemas.SYNC_LOG_DDL + ", batch STRING").parquet(p).select(*schemas.columns("sync_log"))
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("rejects"))
+        return self.spark.read.schema(REJECTS_DDL).parquet(self.path("rejects"))
 
     def initialise(self, tables: dict[str, DataFrame]) -> "Warehouse":
         """Start from existing tables: the four fact tables, their dedup view and the run log."""
