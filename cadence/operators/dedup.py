@@ -14,12 +14,13 @@ exactly one sub-join:
 
 * both measures present on both sides: keys (duration bucket, distance bucket);
 * only duration (or only distance) present on both sides: that measure's bucket;
-* neither: every such pair matches by definition.  Listing those pairs is inherent to the output;
-  the dedup itself only needs to know that one exists, which a per-day summary of the primary rows
-  answers without pairing anything.
+* neither: every such pair matches by definition, so the key is the day alone.
 
-All sub-joins are keyed by ``(athlete_id, date, sport_type)`` first, so a hot athlete is spread over
-their days and, within a day, over the measure buckets.
+Each row carries one join key per case it can take part in (a primary row with both measures, for
+instance, nine bucket pairs for the first case and three buckets for each one-measure case), and a
+single equi-join on ``(athlete_id, date, sport_type, key)`` with the exact tolerance test as its
+residual finds every pair exactly once.  A hot athlete is spread over their days and, within a
+day, over the measure buckets; the dedup needs only a semi join, which stops at the first match.
 """
 
 from __future__ import annotations
@@ -35,22 +36,18 @@ DEFAULT_PCT = 0.05
 PRIMARY = "garmin"
 SECONDARY = "strava"
 A = "athlete_id"
-GROUP = ["athlete_id", "date", "sport_type"]
 
 
 def _bucket(x: Column, width: float) -> Column:
     """(sign, log-bucket) of a value; 0 is its own bucket.  Values of opposite sign never match."""
-    sign = F.signum(x).cast("int")
-    k = F.floor(F.log(F.abs(x)) / F.lit(width))
-    return F.struct(sign.alias("s"), F.when(x != 0, k).otherwise(F.lit(0)).alias("k"))
+    k = F.when(x != 0, F.floor(F.log(F.abs(x)) / F.lit(width))).otherwise(F.lit(0))
+    return F.struct(F.signum(x).cast("int").alias("s"), k.cast("bigint").alias("k"))
 
 
-def _neighbours(x: Column, width: float) -> Column:
+def _neighbours(x: Column, width: float) -> list[Column]:
     """The buckets a matching value can fall in: the value's own and the two adjacent ones."""
     b = _bucket(x, width)
-    return F.when(
-        b["s"] == 0, F.array(b)
-    ).otherwise(F.array(*[F.struct(b["s"].alias("s"), (b["k"] + d).alias("k")) for d in (-1, 0, 1)]))
+    return [F.struct(b["s"].alias("s"), (b["k"] + d).alias("k")) for d in (-1, 0, 1)]
 
 
 def _width(pct: float) -> float:
@@ -59,58 +56,75 @@ def _width(pct: float) -> float:
     return -math.log(1.0 - pct) * 1.0001
 
 
-def _sides(activities: DataFrame, primary: str, secondary: str):
-    cols = [A, "date", "sport_type", "id", "duration_sec", "distance_m"]
-    g = activities.where(F.col("platform") == F.lit(primary)).select(*cols)
-    s = activities.where(F.col("platform") == F.lit(secondary)).select(*cols)
-    return g, s
-
-
-def _prefixed(df: DataFrame, p: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{p}_{c}") for c in df.columns])
-
-
-def _group_match(gp: str = "g", sp: str = "s") -> Column:
-    return (
-        (F.col(f"{gp}_athlete_id") == F.col(f"{sp}_athlete_id"))
-        & (F.col(f"{gp}_date") == F.col(f"{sp}_date"))
-        & F.col(f"{gp}_sport_type").eqNullSafe(F.col(f"{sp}_sport_type"))
-    )
-
+KEY_TYPE = "array<struct<c:string,b1:struct<s:int,k:bigint>,b2:struct<s:int,k:bigint>>>"
 
-def _tolerance(pct: float) -> Column:
-    return within_pct(F.col("g_duration_sec"), F.col("s_duration_sec"), pct) & within_pct(
-        F.col("g_distance_m"), F.col("s_distance_m"), pct
-    )
 
+def _keys(cases) -> Column:
+    """One (case, bucket, bucket) join key per case the row takes part in, as an array.
 
-def _present(p: str, measure: str) -> Column:
-    return F.col(f"{p}_{measure}").isNotNull()
+    Built from plain array and struct constructors so that it stays in generated code.
+    """
+    none = [F.struct(F.lit(0).alias("s"), F.lit(0).cast("bigint").alias("k"))]
+    parts = []
+    for cond, name, b1, b2 in cases:
+        combos = [
+            F.struct(F.lit(name).alias("c"), x.alias("b1"), y.alias("b2"))
+            for x in (b1 or none) for y in (b2 or none)
+        ]
+        parts.append(F.when(cond, F.array(*combos)).otherwise(F.array().cast(KEY_TYPE)))
+    return F.concat(*parts)
+
+
+def _keyed_sides(activities: DataFrame, pct: float, primary: str, secondary: str):
+    """Both sides with their join keys exploded; see the module docstring for the cases."""
+    w = _width(pct)
+    dur, dist = F.col("duration_sec"), F.col("distance_m")
+    has_dur, has_dist = dur.isNotNull(), dist.isNotNull()
+    own_dur, own_dist = [_bucket(dur, w)], [_bucket(dist, w)]
+    near_dur, near_dist = _neighbours(dur, w), _neighbours(dist, w)
+    # Primary side: (condition on the primary row, case, buckets).
+    g_cases = [
+        (has_dur & has_dist, "both", near_dur, near_dist),
+        (has_dur & ~has_dist, "dur_g", near_dur, None),
+        (has_dur & has_dist, "dur_s", near_dur, None),
+        (has_dist & ~has_dur, "dist_g", near_dist, None),
+        (has_dist & has_dur, "dist_s", near_dist, None),
+        (~has_dur & ~has_dist, "none_g", None, None),
+        (~has_dur & has_dist, "none_dist", None, None),
+        (has_dur & ~has_dist, "none_dur", None, None),
+        (has_dur & has_dist, "none_s", None, None),
+    ]
+    # Secondary side: the same cases seen from the other row.
+    s_cases = [
+        (has_dur & has_dist, "both", own_dur, own_dist),
+        (has_dur, "dur_g", own_dur, None),
+        (has_dur & ~has_dist, "dur_s", own_dur, None),
+        (has_dist, "dist_g", own_dist, None),
+        (has_dist & ~has_dur, "dist_s", own_dist, None),
+        (F.lit(True), "none_g", None, None),
+        (~has_dist, "none_dist", None, None),
+        (~has_dur, "none_dur", None, None),
+        (~has_dur & ~has_dist, "none_s", None, None),
+    ]
+    cols = [A, "date", "sport_type", "id", "duration_sec", "distance_m"]
 
+    def side(platform: str, cases, prefix: str) -> DataFrame:
+        rows = activities.where(F.col("platform") == F.lit(platform)).select(*cols)
+        return rows.select(*[F.col(c).alias(f"{prefix}_{c}") for c in cols],
+                           F.explode(_keys(cases)).alias(f"{prefix}_key"))
 
-# Sub-joins with banded keys: (measures banded, primary filter, secondary filter).
-def _banded_cases():
-    dur, dist = "duration_sec", "distance_m"
-    return [
-        ((dur, dist), _present("g", dur) & _present("g", dist), _present("s", dur) & _present("s", dist)),
-        ((dur,), _present("g", dur) & ~_present("g", dist), _present("s", dur)),
-        ((dur,), _present("g", dur) & _present("g", dist), _present("s", dur) & ~_present("s", dist)),
-        ((dist,), _present("g", dist) & ~_present("g", dur), _present("s", dist)),
-        ((dist,), _present("g", dist) & _present("g", dur), _present("s", dist) & ~_present("s", dur)),
-    ]
+    return side(primary, g_cases, "g"), side(secondary, s_cases, "s")
 
 
-def _banded_join(g: DataFrame, s: DataFrame, measures, g_filter: Column, s_filter: Column, pct: float, how: str):
-    width = _width(pct)
-    gk, sk = g.where(g_filter), s.where(s_filter)
-    for i, m in enumerate(measures):
-        gk = gk.withColumn(f"b{i}", F.explode(_neighbours(F.col(f"g_{m}"), width)))
-        sk = sk.withColumn(f"b{i}", _bucket(F.col(f"s_{m}"), width))
-    gk = gk.withColumnsRenamed({f"b{i}": f"gb{i}" for i in range(len(measures))})
-    cond = _group_match() & _tolerance(pct)
-    for i in range(len(measures)):
-        cond = cond & (F.col(f"gb{i}") == F.col(f"b{i}"))
-    return sk.join(gk, cond, how)
+def _match(pct: float) -> Column:
+    return (
+        (F.col("g_athlete_id") == F.col("s_athlete_id"))
+        & (F.col("g_date") == F.col("s_date"))
+        & F.col("g_sport_type").eqNullSafe(F.col("s_sport_type"))
+        & (F.col("g_key") == F.col("s_key"))
+        & within_pct(F.col("g_duration_sec"), F.col("s_duration_sec"), pct)
+        & within_pct(F.col("g_distance_m"), F.col("s_distance_m"), pct)
+    )
 
 
 def duplicate_pairs(
@@ -118,65 +132,33 @@ def duplicate_pairs(
 ) -> DataFrame:
     """Every (primary row, secondary row) pair recording the same workout.
 
-    Columns: athlete_id, garmin_id, strava_id.
+    Columns: athlete_id, garmin_id, strava_id.  One equi-join on (athlete, day, sport, case,
+    buckets); every pair is produced by exactly one case.
     """
-    g0, s0 = _sides(activities, primary, secondary)
-    g, s = _prefixed(g0, "g"), _prefixed(s0, "s")
-    out = None
-    for measures, gf, sf in _banded_cases():
-        part = _banded_join(g, s, measures, gf, sf, pct, "inner").select(
-            F.col("g_athlete_id").alias(A), F.col("g_id").alias("garmin_id"), F.col("s_id").alias("strava_id")
-        )
-        out = part if out is None else out.unionByName(part)
-    # Pairs where neither measure is present on both sides always match.
-    dur, dist = "duration_sec", "distance_m"
-    no_band = (~_present("g", dur) | ~_present("s", dur)) & (~_present("g", dist) | ~_present("s", dist))
-    wild = s.join(g, _group_match() & no_band, "inner").select(
+    g, s = _keyed_sides(activities, pct, primary, secondary)
+    return g.join(s, _match(pct), "inner").select(
         F.col("g_athlete_id").alias(A), F.col("g_id").alias("garmin_id"), F.col("s_id").alias("strava_id")
     )
-    return out.unionByName(wild)
 
 
 def _removed_keys(activities: DataFrame, pct: float, primary: str, secondary: str) -> DataFrame:
-    """(athlete_id, id) of the secondary rows that duplicate at least one primary row."""
-    g0, s0 = _sides(activities, primary, secondary)
-    g, s = _prefixed(g0, "g"), _prefixed(s0, "s")
-    parts = []
-    for measures, gf, sf in _banded_cases():
-        parts.append(_banded_join(g, s, measures, gf, sf, pct, "left_semi").select("s_athlete_id", "s_id"))
-    # Wildcard matches: a per-day summary of which measure patterns the primary rows have.
-    dur, dist = "duration_sec", "distance_m"
-    summary = g0.groupBy(*GROUP).agg(
-        F.max(F.col(dur).isNull() & F.col(dist).isNull()).alias("no_dur_no_dist"),
-        F.max(F.col(dur).isNull() & F.col(dist).isNotNull()).alias("no_dur"),
-        F.max(F.col(dur).isNotNull() & F.col(dist).isNull()).alias("no_dist"),
-        F.max(F.col(dur).isNotNull() & F.col(dist).isNotNull()).alias("both"),
-    )
-    summary = _prefixed(summary, "g")
-    hit = (
-        F.col("g_no_dur_no_dist")
-        | (F.col("g_no_dur") & F.col("s_distance_m").isNull())
-        | (F.col("g_no_dist") & F.col("s_duration_sec").isNull())
-        | (F.col("g_both") & F.col("s_duration_sec").isNull() & F.col("s_distance_m").isNull())
-    )
-    parts.append(s.join(summary, _group_match() & hit, "left_semi").select("s_athlete_id", "s_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("s_athlete_id").alias(A), F.col("s_id").alias("id")).distinct()
+    """(athlete_id, id) of the secondary rows that duplicate at least one primary row.
+
+    A row matching through several cases appears once per case; the consumers are semi and anti
+    joins, for which repeats make no difference, so no extra aggregation is spent on them.
+    """
+    g, s = _keyed_sides(activities, pct, primary, secondary)
+    return s.join(g, _match(pct), "left_semi").select(F.col("s_athlete_id").alias(A), F.col("s_id").alias("id"))
 
 
 def flag_removed(
     activities: DataFrame, pct: float = DEFAULT_PCT, primary: str = PRIMARY, secondary: str = SECONDARY
 ) -> DataFrame:
     """The activities with a boolean ``removed``: true for secondary rows duplicating a primary row."""
-    removed = _removed_keys(activities, pct, primary, secondary).withColumn("removed", F.lit(True))
-    is_secondary = F.col("platform") == F.lit(secondary)
-    sec = activities.where(is_secondary).join(removed, [A, "id"], "left").withColumn(
-        "removed", F.coalesce(F.col("removed"), F.lit(False))
-    )
-    others = activities.where(~is_secondary | F.col("platform").isNull()).withColumn("removed", F.lit(False))
-    return others.unionByName(sec.select(*activities.columns, "removed"))
+    removed = _removed_keys(activities, pct, primary, secondary)
+    dropped = activities.join(removed, [A, "id"], "left_semi").withColumn("removed", F.lit(True))
+    kept = activities.join(removed, [A, "id"], "left_anti").withColumn("removed", F.lit(False))
+    return kept.unionByName(dropped)
 
 
 def dedup_activities(
@@ -187,10 +169,7 @@ def dedup_activities(
     Primary rows are kept unchanged; no measure is copied over.  Idempotent.
     """
     removed = _removed_keys(activities, pct, primary, secondary)
-    is_secondary = F.col("platform") == F.lit(secondary)
-    sec = activities.where(is_secondary).join(removed, [A, "id"], "left_anti")
-    others = activities.where(~is_secondary | F.col("platform").isNull())
-    return others.unionByName(sec.select(*activities.columns))
+    return activities.join(removed, [A, "id"], "left_anti").select(*activities.columns)
 
 
 def merge_json_key(raw_json: Column, key: str, value: Column) -> Column:

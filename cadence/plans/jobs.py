@@ -7,29 +7,47 @@ persist a table write it under the session's warehouse folder (see ``cadence.ses
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence import session as sess
 from cadence.operators import dedup
 from cadence.plans import activities as act
 from cadence.plans import coaching, health, metrics, status
+from cadence.plans.defaults import AS_OF, HISTORY_FROM, HISTORY_TO
 from cadence.sources.tables import read_table
 
 
+def _monday(d: dt.date) -> dt.date:
+    return d - dt.timedelta(days=d.weekday())
+
+
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     sess.configure(spark)
     return read_table(spark, root, name)
 
 
-def deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """The activities table without cross-platform duplicates."""
-    return dedup.dedup_activities(_read(spark, root, "activities"))
+def deduplicated(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    """The activities table without cross-platform duplicates, optionally for a date range only.
+
+    Duplicate pairs never cross a day, so a date range can be applied before the dedup: a report
+    over a few weeks reads and matches only those weeks, whatever the length of the history.
+    """
+    from cadence.functions.rules import date_in
+    from cadence.plans.defaults import as_date
+    from pyspark.sql import functions as F
+
+    acts = _read(spark, root, "activities")
+    if since is not None or until is not None:
+        acts = acts.where(date_in(F.col("date"), as_date(since), as_date(until)))
+    return dedup.dedup_activities(acts)
 
 
-def metric_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def metric_tables(spark: SparkSession, root: str, since=None, until=None) -> dict[str, DataFrame]:
     """The four fact tables for metric queries, activities deduplicated."""
     return {
-        "activities": deduplicated(spark, root),
+        "activities": deduplicated(spark, root, since, until),
         "sleep": _read(spark, root, "sleep"),
         "hrv": _read(spark, root, "hrv"),
         "body_metrics": _read(spark, root, "body_metrics"),
@@ -68,7 +86,7 @@ def weekly_load_deduped_job(spark, root):
 # -- activities ----------------------------------------------------------------------------------
 
 def list_activities_job(spark, root):
-    return act.list_activities(deduplicated(spark, root))
+    return act.list_activities(deduplicated(spark, root, HISTORY_FROM, HISTORY_TO))
 
 
 def activity_detail_job(spark, root):
@@ -81,11 +99,11 @@ def activity_detail_job(spark, root):
 
 
 def activities_page_job(spark, root):
-    return act.activities_page(deduplicated(spark, root))
+    return act.activities_page(deduplicated(spark, root, HISTORY_FROM, HISTORY_TO))
 
 
 def activity_total_job(spark, root):
-    return act.activity_total(deduplicated(spark, root), _read(spark, root, "athletes"))
+    return act.activity_total(deduplicated(spark, root, HISTORY_FROM, HISTORY_TO), _read(spark, root, "athletes"))
 
 
 def personal_bests_job(spark, root):
@@ -93,15 +111,16 @@ def personal_bests_job(spark, root):
 
 
 def vo2max_trend_job(spark, root):
-    return act.vo2max_trend(deduplicated(spark, root))
+    return act.vo2max_trend(deduplicated(spark, root, AS_OF - dt.timedelta(days=31 * 6)))
 
 
 def training_load_job(spark, root):
-    return act.training_load(deduplicated(spark, root))
+    return act.training_load(deduplicated(spark, root, AS_OF - dt.timedelta(days=7 * 4)))
 
 
 def weekly_summary_job(spark, root):
-    return act.weekly_summary(deduplicated(spark, root), _read(spark, root, "athletes"))
+    monday = AS_OF - dt.timedelta(days=AS_OF.weekday())
+    return act.weekly_summary(deduplicated(spark, root, monday, monday + dt.timedelta(days=6)), _read(spark, root, "athletes"))
 
 
 def weekly_report_history_job(spark, root):
@@ -109,11 +128,11 @@ def weekly_report_history_job(spark, root):
 
 
 def sport_breakdown_job(spark, root):
-    return act.sport_breakdown(deduplicated(spark, root))
+    return act.sport_breakdown(deduplicated(spark, root, HISTORY_FROM, HISTORY_TO))
 
 
 def compare_platforms_job(spark, root):
-    return act.compare_platforms(deduplicated(spark, root), "distance")
+    return act.compare_platforms(deduplicated(spark, root, HISTORY_FROM, HISTORY_TO), "distance")
 
 
 def cohort_load_percentiles_job(spark, root):
@@ -156,37 +175,38 @@ def recovery_composite_job(spark, root):
 # -- metrics -------------------------------------------------------------------------------------
 
 def daily_series_job(spark, root):
-    return metrics.daily_series(metric_tables(spark, root), "training_load")
+    return metrics.daily_series(metric_tables(spark, root, HISTORY_FROM, HISTORY_TO), "training_load")
 
 
 def correlation_points_job(spark, root):
-    return metrics.correlation_points(metric_tables(spark, root), "sleep_score", "hrv")
+    return metrics.correlation_points(metric_tables(spark, root, HISTORY_FROM, HISTORY_TO), "sleep_score", "hrv")
 
 
 def correlate_job(spark, root):
-    return metrics.correlate(metric_tables(spark, root), _read(spark, root, "athletes"), "sleep_score", "hrv")
+    return metrics.correlate(metric_tables(spark, root, HISTORY_FROM, HISTORY_TO), _read(spark, root, "athletes"), "sleep_score", "hrv")
 
 
 def correlation_matrix_job(spark, root):
-    return metrics.correlation_matrix(metric_tables(spark, root), _read(spark, root, "athletes"))
+    return metrics.correlation_matrix(metric_tables(spark, root, HISTORY_FROM, HISTORY_TO), _read(spark, root, "athletes"))
 
 
 def metric_trend_job(spark, root):
-    return metrics.metric_trend(metric_tables(spark, root), "hrv", "week")
+    return metrics.metric_trend(metric_tables(spark, root, HISTORY_FROM, HISTORY_TO), "hrv", "week")
 
 
 def metric_trend_all_job(spark, root):
-    return metrics.metric_trend_all(metric_tables(spark, root), "week")
+    return metrics.metric_trend_all(metric_tables(spark, root, HISTORY_FROM, HISTORY_TO), "week")
 
 
 # -- coaching ------------------------------------------------------------------------------------
 
 def rolling_load_job(spark, root):
-    return coaching.rolling_load(deduplicated(spark, root), _read(spark, root, "athletes"))
+    return coaching.rolling_load(deduplicated(spark, root, HISTORY_FROM - dt.timedelta(days=6), HISTORY_TO), _read(spark, root, "athletes"))
 
 
 def load_spikes_job(spark, root):
-    return coaching.load_spikes(deduplicated(spark, root), _read(spark, root, "athletes"))
+    lo, hi = _monday(HISTORY_FROM) - dt.timedelta(days=7), _monday(HISTORY_TO) + dt.timedelta(days=6)
+    return coaching.load_spikes(deduplicated(spark, root, lo, hi), _read(spark, root, "athletes"))
 
 
 def poor_sleep_streaks_job(spark, root):
@@ -198,16 +218,18 @@ def metric_anomalies_job(spark, root):
 
 
 def race_readiness_job(spark, root):
-    return coaching.race_readiness(deduplicated(spark, root), _read(spark, root, "athletes"))
+    lo, hi = _monday(HISTORY_FROM), _monday(HISTORY_TO) + dt.timedelta(days=6)
+    return coaching.race_readiness(deduplicated(spark, root, lo, hi), _read(spark, root, "athletes"))
 
 
 def weight_vs_volume_job(spark, root):
-    return coaching.weight_vs_volume(_read(spark, root, "body_metrics"), deduplicated(spark, root))
+    return coaching.weight_vs_volume(_read(spark, root, "body_metrics"), deduplicated(spark, root, HISTORY_FROM, HISTORY_TO))
 
 
 def coach_daily_brief_job(spark, root):
     return coaching.coach_daily_brief(
-        _read(spark, root, "athletes"), _read(spark, root, "sync_log"), deduplicated(spark, root),
+        _read(spark, root, "athletes"), _read(spark, root, "sync_log"),
+        deduplicated(spark, root, _monday(AS_OF) - dt.timedelta(days=7), _monday(AS_OF) + dt.timedelta(days=6)),
         _read(spark, root, "sleep"), _read(spark, root, "hrv"),
     )
 
