@@ -44,9 +44,8 @@ def _bucket(x: Column, width: float) -> Column:
     return F.struct(F.signum(x).cast("int").alias("s"), k.cast("bigint").alias("k"))
 
 
-def _neighbours(x: Column, width: float) -> list[Column]:
-    """The buckets a matching value can fall in: the value's own and the two adjacent ones."""
-    b = _bucket(x, width)
+def _neighbours(b: Column) -> list[Column]:
+    """The buckets a value matching bucket ``b`` can fall in: ``b`` and the two adjacent ones."""
     return [F.struct(b["s"].alias("s"), (b["k"] + d).alias("k")) for d in (-1, 0, 1)]
 
 
@@ -80,8 +79,9 @@ def _keyed_sides(activities: DataFrame, pct: float, primary: str, secondary: str
     w = _width(pct)
     dur, dist = F.col("duration_sec"), F.col("distance_m")
     has_dur, has_dist = dur.isNotNull(), dist.isNotNull()
-    own_dur, own_dist = [_bucket(dur, w)], [_bucket(dist, w)]
-    near_dur, near_dist = _neighbours(dur, w), _neighbours(dist, w)
+    # Buckets are computed once per row, in a projection below the key construction.
+    own_dur, own_dist = [F.col("b_dur")], [F.col("b_dist")]
+    near_dur, near_dist = _neighbours(F.col("b_dur")), _neighbours(F.col("b_dist"))
     # Primary side: (condition on the primary row, case, buckets).
     g_cases = [
         (has_dur & has_dist, "both", near_dur, near_dist),
@@ -109,7 +109,9 @@ def _keyed_sides(activities: DataFrame, pct: float, primary: str, secondary: str
     cols = [A, "date", "sport_type", "id", "duration_sec", "distance_m"]
 
     def side(platform: str, cases, prefix: str) -> DataFrame:
-        rows = activities.where(F.col("platform") == F.lit(platform)).select(*cols)
+        rows = activities.where(F.col("platform") == F.lit(platform)).select(
+            *cols, _bucket(dur, w).alias("b_dur"), _bucket(dist, w).alias("b_dist")
+        )
         return rows.select(*[F.col(c).alias(f"{prefix}_{c}") for c in cols],
                            F.explode(_keys(cases)).alias(f"{prefix}_key"))
 
