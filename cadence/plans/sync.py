@@ -119,24 +119,27 @@ class Warehouse:
         return self.spark.read.schema(REJECTS_DDL).parquet(self.path("rejects"))
 
     def initialise(self, tables: dict[str, DataFrame]) -> "Warehouse":
-        """Start from existing tables: the four fact tables, their dedup view and the run log."""
-        for kind in KINDS:
-            upsert.initialise(self.spark, tables[kind], self.path(kind), kind)
-        upsert.initialise(self.spark, dedup.dedup_activities(self.current("activities")),
-                          self.path("activities_deduped"), "activities")
+        """Start from existing tables: the four fact tables, their dedup view and the run log.
+
+        The independent writes run as concurrent Spark jobs.
+        """
+        tasks = [lambda k=kind: upsert.initialise(self.spark, tables[k], self.path(k), k) for kind in KINDS]
+        tasks.append(lambda: upsert.initialise(self.spark, dedup.dedup_activities(tables["activities"]),
+                                               self.path("activities_deduped"), "activities"))
         if "sync_log" in tables:
-            self._append_log(tables["sync_log"], "initial")
+            tasks.append(lambda: self._append_log(tables["sync_log"], "initial"))
+        _run_concurrently(tasks)
         return self
 
     def _append_log(self, rows: DataFrame, batch: str) -> None:
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows.select(*schemas.columns("sync_log")).withColumn("batch", F.lit(batch)).write.mode("overwrite").partitionBy(
-            "batch"
-        ).parquet(self.path("sync_log"))
+        rows.select(*schemas.columns("sync_log")).withColumn("batch", F.lit(batch)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch").parquet(self.path("sync_log"))
 
     def _write_rejects(self, rows: DataFrame, batch: str) -> None:
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").partitionBy("batch").parquet(self.path("rejects"))
+        rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch").parquet(self.path("rejects"))
 
     def refresh_dedup(self, months: list[str]) -> None:
         """Recompute the dedup view of the given months; pairs never cross a day."""
@@ -191,11 +194,11 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
     warehouse._write_rejects(landing_rejects(landing), batch)
     source = landing if partners is None else landing.unionByName(partners)
     versions = {k: v.persist() for k, v in windowed_versions(source, names, start, end, as_of).items()}
-    touched_activity_months: list[str] = []
-    for kind, v in versions.items():
-        incoming = upsert.upsert(spark, warehouse.path(kind), kind, v)
-        if kind == "activities":
-            touched_activity_months = _months_touched(warehouse, incoming)
+    # Months whose dedup view may change: computed before the merge rewrites the activities.
+    touched_activity_months = _months_touched(warehouse, versions["activities"])
+    _run_concurrently([
+        lambda k=kind, v=v: upsert.upsert(spark, warehouse.path(k), k, v) for kind, v in versions.items()
+    ])
     warehouse.refresh_dedup(touched_activity_months)
     counts = offered_records(versions).groupBy(A, "platform").agg(F.count(F.lit(1)).alias("records_added"))
     status = sync_error_report(landing)
@@ -223,16 +226,24 @@ def _log_batch(warehouse: Warehouse, batch: str) -> DataFrame:
     )
 
 
-def _months_touched(warehouse: Warehouse, incoming: DataFrame) -> list[str]:
-    """Months whose activities a merge may have changed: the new rows' months and the old ones."""
+def _months_touched(warehouse: Warehouse, versions: DataFrame) -> list[str]:
+    """Months whose activities a merge will change: the new versions' months and the current
+    months of the records they replace."""
+    new_months = versions.select(F.date_format("date", "yyyy-MM").alias("month"))
     stored = upsert.read_stored(warehouse.spark, warehouse.path("activities"), "activities")
-    new_months = incoming.select("month")
-    # Old months of moved records are gone from the stored table; their dedup view must be redone.
-    deduped = upsert.read_stored(warehouse.spark, warehouse.path("activities_deduped"), "activities")
-    old_months = deduped.join(incoming.select(*upsert.KEY), upsert.KEY, "left_semi").select("month")
+    old_months = stored.join(versions.select(*upsert.KEY), upsert.KEY, "left_semi").select("month")
     return sorted(r[0] for r in new_months.union(old_months).distinct().collect() if r[0] is not None)
 
 
+def _run_concurrently(tasks) -> None:
+    """Run independent Spark actions from a few threads, so their small jobs overlap."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tasks)))) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def sync_summary(warehouse: Warehouse, landing: DataFrame, platform: str | None = "all", since=None, until=None,
                  full_history: bool = False, as_of=AS_OF) -> DataFrame:
     """Figures of a run per athlete: records per platform and kind, and one total row.
