@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cadence.operators import dedup_sql
-from cadence.plans import activities_sql, coaching_sql, health_sql, jobs, metrics_sql, status_sql
+from cadence.plans import activities_sql, coaching_sql, health_sql, jobs, metrics_sql, status_sql, sync_sql
 from tests.compare import assert_same, duck
 
 A = "athlete_id"
@@ -48,6 +48,7 @@ CASES = [
     ("table_stats", status_sql.TABLE_STATS_SQL, [A, "table_name"]),
     ("record_sync", status_sql.RECORD_SYNC_SQL, [A, "platform"]),
     ("sync_status", status_sql.SYNC_STATUS_SQL, [A, "platform"]),
+    ("sync_error_report", sync_sql.SYNC_ERROR_REPORT_SQL, [A, "platform"]),
 ]
 TOLERANCE = {"correlate": 1.01e-4, "correlation_matrix": 1.01e-4}
 JSON_COLUMNS = {"dedup_lineage": ("raw_json",)}
