@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dedup jobs, used by the tests to check them.
+"""Check SQL (DuckDB dialect) for the dedup jobs, used by the tests to check them.
 
 ``DEDUP_CTE`` defines ``pairs`` and ``dedup`` over the ``activities`` view; the other constants
 select from it.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the activity reports at their default parameters.
+"""Check SQL (DuckDB dialect) for the activity reports at their default parameters.
 
 Used by the tests to check the Spark jobs; each constant is named for the report it computes.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the coaching analyses at their default parameters."""
+"""Check SQL (DuckDB dialect) for the coaching analyses at their default parameters."""
 
 from cadence.operators.dedup_sql import DEDUP_CTE
 from cadence.plans.health_sql import RECOVERY_COMPOSITE_CTE
@@ -137,3 +137,22 @@ LEFT JOIN roll r USING (athlete_id)
 LEFT JOIN wk w USING (athlete_id)
 LEFT JOIN streaks s ON s.athlete_id = a.athlete_id AND s.end_date = DATE '2024-12-29'
 """
+
+ACUTE_CHRONIC_RATIO_SQL = DEDUP_CTE + """
+, daily AS (SELECT athlete_id, date, coalesce(sum(training_load), 0)::DOUBLE AS daily_load FROM dedup GROUP BY ALL),
+spine AS (
+  SELECT a.athlete_id, d.day::DATE AS date
+  FROM athletes a, generate_series(TIMESTAMP '2023-01-02', TIMESTAMP '2024-12-29', INTERVAL 1 DAY) d(day)
+),
+sums AS (
+  SELECT s.athlete_id, s.date,
+         coalesce((SELECT sum(x.daily_load) FROM daily x WHERE x.athlete_id = s.athlete_id
+                   AND x.date BETWEEN s.date - INTERVAL 6 DAY AND s.date), 0)::DOUBLE AS acute_load,
+         coalesce((SELECT sum(x.daily_load) FROM daily x WHERE x.athlete_id = s.athlete_id
+                   AND x.date BETWEEN s.date - INTERVAL 27 DAY AND s.date), 0)::DOUBLE * 7.0 / 28 AS chronic_load
+  FROM spine s
+)
+SELECT athlete_id, date, acute_load, chronic_load,
+       CASE WHEN chronic_load <> 0 THEN acute_load / chronic_load END AS ratio
+FROM sums
+"""

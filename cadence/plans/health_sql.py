@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sleep, HRV and recovery views at their default parameters."""
+"""Check SQL (DuckDB dialect) for the sleep, HRV and recovery views at their default parameters."""
 
 LIST_SLEEP_SQL = "SELECT * FROM sleep WHERE date BETWEEN DATE '2023-01-02' AND DATE '2024-12-29'"
 

@@ -475,3 +475,10 @@ def adhoc_sql_job(spark, root):
     from cadence.plans.adhoc import QUERY_TABLES, adhoc_sql
 
     return adhoc_sql(spark, {t: _read(spark, root, t) for t in QUERY_TABLES}, ADHOC_EXAMPLE)
+
+
+def acute_chronic_ratio_job(spark, root):
+    """Acute-to-chronic training-load ratio of every athlete on every day of the history."""
+    return coaching.acute_chronic_ratio(
+        deduplicated(spark, root, HISTORY_FROM - dt.timedelta(days=27), HISTORY_TO), _read(spark, root, "athletes")
+    )

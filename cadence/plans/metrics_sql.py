@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metric series, trends and correlations.
+"""Check SQL (DuckDB dialect) for the metric series, trends and correlations.
 
 Built from one definition per metric, like the Spark registry, at the jobs' default parameters.
 """

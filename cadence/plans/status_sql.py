@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bookkeeping views."""
+"""Check SQL (DuckDB dialect) for the bookkeeping views."""
 
 TABLE_STATS_SQL = """
 WITH s AS (

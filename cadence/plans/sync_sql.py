@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-platform sync status of a landing batch."""
+"""Check SQL (DuckDB dialect) for the per-platform sync status of a landing batch."""
 
 SYNC_ERROR_REPORT_SQL = """
 WITH present AS (SELECT DISTINCT athlete_id, platform FROM landing),

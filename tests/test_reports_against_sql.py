@@ -1,4 +1,4 @@
-"""Each report job at sf0.01 must equal its reference SQL run by DuckDB on the same files."""
+"""Each report job at sf0.01 must equal its check SQL run by DuckDB on the same files."""
 
 import os
 
@@ -49,6 +49,7 @@ CASES = [
     ("record_sync", status_sql.RECORD_SYNC_SQL, [A, "platform"]),
     ("sync_status", status_sql.SYNC_STATUS_SQL, [A, "platform"]),
     ("sync_error_report", sync_sql.SYNC_ERROR_REPORT_SQL, [A, "platform"]),
+    ("acute_chronic_ratio", coaching_sql.ACUTE_CHRONIC_RATIO_SQL, [A, "date"]),
 ]
 TOLERANCE = {"correlate": 1.01e-4, "correlation_matrix": 1.01e-4}
 JSON_COLUMNS = {"dedup_lineage": ("raw_json",)}
