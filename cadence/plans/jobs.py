@@ -343,18 +343,18 @@ def sync_window_filter_job(spark, root):
 
 # -- merges and syncs ----------------------------------------------------------------------------
 
-def _warehouse(spark, root, name):
+def _warehouse(spark, root, name, kinds=("activities", "sleep", "hrv", "body_metrics", "sync_log"), dedup_view=True):
     from cadence.plans.sync import Warehouse
 
     sess.configure(spark)
-    tables = {k: read_table(spark, root, k) for k in ("activities", "sleep", "hrv", "body_metrics", "sync_log")}
-    return Warehouse(spark, sess.new_run_dir(spark, name)).initialise(tables)
+    tables = {k: read_table(spark, root, k) for k in kinds}
+    return Warehouse(spark, sess.new_run_dir(spark, name)).initialise(tables, dedup_view)
 
 
 def _upsert_job(spark, root, kind, versions_of):
     from cadence.operators import upsert
 
-    wh = _warehouse(spark, root, f"upsert-{kind}")
+    wh = _warehouse(spark, root, f"upsert-{kind}", (kind,), dedup_view=False)
     upsert.upsert(spark, wh.path(kind), kind, versions_of(_landing(spark, root)))
     return wh.current(kind)
 

@@ -118,14 +118,16 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         return self.spark.read.schema(REJECTS_DDL).parquet(self.path("rejects"))
 
-    def initialise(self, tables: dict[str, DataFrame]) -> "Warehouse":
-        """Start from existing tables: the four fact tables, their dedup view and the run log.
+    def initialise(self, tables: dict[str, DataFrame], dedup_view: bool = True) -> "Warehouse":
+        """Start from existing tables: the fact tables given, the dedup view and the run log.
 
         The independent writes run as concurrent Spark jobs.
         """
-        tasks = [lambda k=kind: upsert.initialise(self.spark, tables[k], self.path(k), k) for kind in KINDS]
-        tasks.append(lambda: upsert.initialise(self.spark, dedup.dedup_activities(tables["activities"]),
-                                               self.path("activities_deduped"), "activities"))
+        tasks = [lambda k=kind: upsert.initialise(self.spark, tables[k], self.path(k), k)
+                 for kind in KINDS if kind in tables]
+        if "activities" in tables and dedup_view:
+            tasks.append(lambda: upsert.initialise(self.spark, dedup.dedup_activities(tables["activities"]),
+                                                   self.path("activities_deduped"), "activities"))
         if "sync_log" in tables:
             tasks.append(lambda: self._append_log(tables["sync_log"], "initial"))
         _run_concurrently(tasks)
