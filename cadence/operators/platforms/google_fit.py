@@ -2,10 +2,10 @@
 sleep stages and weight.
 
 Points are attributed to sessions by an interval join: a point belongs to a session of the same
-athlete when its start lies in ``[start, end)`` of the session.  The join is bucketed by UTC day
-(each session is expanded to the days it covers, each point sits on one day), so it never
-compares an athlete's whole history; the few sessions spanning more than a week are matched on
-the athlete alone, exactly, as a separate small join.
+athlete when its start lies in ``[start, end)`` of the session.  The join is bucketed by UTC hour
+(each session is expanded to the hours it covers, each point sits in one hour), so it never
+compares an athlete's whole history or even a whole day; the few sessions spanning more than a
+week are matched on the athlete alone, exactly, as a separate small join.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ SPORTS = {
 SLEEP_STAGES = {1: "awake", 3: "awake", 4: "light", 5: "deep", 6: "rem"}
 
 NS_PER_MS = 1_000_000
+MS_PER_HOUR = 3_600_000
 NS_PER_MIN = 60_000_000_000
 
 
@@ -79,27 +80,34 @@ def _points(points: DataFrame, extra: dict[str, Column]) -> DataFrame:
 
 
 def _attribute(sessions: DataFrame, points: DataFrame) -> DataFrame:
-    """(session, point) pairs where the point starts inside the session; day-bucketed join."""
+    """(session, point) pairs where the point starts inside the session; hour-bucketed join.
+
+    Each session is expanded to the UTC hours it covers and each point sits in one hour, so a
+    session is only compared with the points of its own hours, however many sessions and points
+    an athlete has in a day.  Sessions covering more than ``MAX_BUCKETED_DAYS`` days (rare, such as a
+    session without a start) are matched on the athlete alone, exactly, as a separate join.
+    """
     valid = sessions.where(F.col("end_ms") > F.col("start_ms"))
-    first_day = F.to_date(epoch_ms_to_utc(F.col("start_ms")))
-    last_day = F.to_date(epoch_ms_to_utc(F.col("end_ms") - F.lit(1)))
-    span = F.datediff(last_day, first_day)
-    short = valid.where(span < F.lit(MAX_BUCKETED_DAYS)).select(
-        "*", F.explode(F.sequence(first_day, last_day)).alias("day")
+    first_hour = F.floor(F.col("start_ms") / F.lit(MS_PER_HOUR))
+    last_hour = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(MS_PER_HOUR))
+    span = last_hour - first_hour
+    max_hours = MAX_BUCKETED_DAYS * 24
+    short = valid.where(span < F.lit(max_hours)).select(
+        "*", F.explode(F.sequence(first_hour, last_hour)).alias("hour")
     )
-    long = valid.where(span >= F.lit(MAX_BUCKETED_DAYS))
+    long = valid.where(span >= F.lit(max_hours))
     pts = points.where(F.col("start_ns").isNotNull()).withColumn(
-        "day", F.to_date(epoch_ns_to_utc(F.col("start_ns")))
+        "hour", F.floor(F.col("start_ns") / F.lit(MS_PER_HOUR * NS_PER_MS))
     )
     inside = (F.col("start_ns") >= F.col("start_ms") * F.lit(NS_PER_MS)) & (
         F.col("start_ns") < F.col("end_ms") * F.lit(NS_PER_MS)
     )
     s_cols = ["athlete_id", "session_id", "start_ms", "end_ms"]
     p_cols = [c for c in pts.columns if c not in ("athlete_id",)]
-    by_day = short.select(*s_cols, "day").join(pts.select("athlete_id", *p_cols), ["athlete_id", "day"]).where(inside)
+    by_hour = short.select(*s_cols, "hour").join(pts.select("athlete_id", *p_cols), ["athlete_id", "hour"]).where(inside)
     by_athlete = long.select(*s_cols).join(pts.select("athlete_id", *p_cols), ["athlete_id"]).where(inside)
-    cols = ["athlete_id", "session_id"] + [c for c in p_cols if c != "day"]
-    return by_day.select(*cols).unionByName(by_athlete.select(*cols))
+    cols = ["athlete_id", "session_id"] + [c for c in p_cols if c != "hour"]
+    return by_hour.select(*cols).unionByName(by_athlete.select(*cols))
 
 
 def _fp_values(rec: Column | None = None) -> Column:
