@@ -11,10 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def map_literal(mapping: Mapping) -> Column:
     """A literal MAP column built from a Python dict."""
     items = []

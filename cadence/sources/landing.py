@@ -152,11 +152,6 @@ ID_RULES: dict[tuple[str, str], Callable[[Column], Column]] = {
 }
 
 
-def has_id(platform: str, dataset: str, rec: Column) -> Column:
-    rule = ID_RULES.get((platform, dataset))
-    return F.lit(True) if rule is None else rule(rec)
-
-
 def with_id_check(records: DataFrame) -> DataFrame:
     """Adds ``id_ok``: false for activity records that lack their platform's id."""
     ok = None

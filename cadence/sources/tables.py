@@ -9,26 +9,18 @@ from cadence.session import join_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet`` with the table's fixed schema.
+    """Scan ``<root>/<name>.parquet`` with the table's fixed schema; a table never written is empty.
 
     Parquet column pruning and filter pushdown apply to whatever the caller selects next.
     """
-    return spark.read.schema(schemas.schema(name)).parquet(join_path(root, f"{name}.parquet"))
+    path = join_path(root, f"{name}.parquet")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return empty_table(spark, name)
+    return spark.read.schema(schemas.schema(name)).parquet(path)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table that was never written reads as empty."""
     return spark.createDataFrame([], schemas.schema(name))
-
-
-class Tables:
-    """Lazy access to the tables of one warehouse folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLE_DDL:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
