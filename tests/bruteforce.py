@@ -357,3 +357,70 @@ def google_fit_weight(rows):
         out.append(dict(athlete_id=row["athlete_id"], id="google_fit:" + day.isoformat(), date=day,
                         weight_kg=round(float(vals[-1]), 2), fetched_at=row["fetched_at"]))
     return out
+
+
+HRV_SCORES = {"POOR": 25, "UNBALANCED": 50, "LOW": 50, "BALANCED": 80, "GOOD": 90}
+
+
+def _latest_per_fetch(items):
+    best = {}
+    for it in items:
+        k = (it["athlete_id"], it["request_date"], it["fetched_at"])
+        if k not in best or it["seq"] > best[k]["seq"]:
+            best[k] = it
+    return best
+
+
+def _levels(rec):
+    day = rec[0] if isinstance(rec, list) and rec else rec
+    entries = get(day, "bodyBatteryValuesArray") if isinstance(day, dict) else None
+    out = []
+    for e in entries or []:
+        if isinstance(e, list) and len(e) >= 2 and _strict(e[1]) is not None:
+            out.append(_strict(e[1]))
+    return (trunc(out[0]), trunc(out[-1])) if out else (None, None)
+
+
+def garmin_hrv(rows):
+    hrv = _latest_per_fetch([dict(athlete_id=r["athlete_id"], request_date=r["request_date"], fetched_at=r["fetched_at"],
+                                  seq=r["seq"], rec=rec) for r, _, rec in records(rows, "garmin", {"hrv"})])
+    bb = _latest_per_fetch([dict(athlete_id=r["athlete_id"], request_date=r["request_date"], fetched_at=r["fetched_at"],
+                                 seq=r["seq"], levels=_levels(rec)) for r, _, rec in records(rows, "garmin", {"body_battery"})])
+    out = []
+    for k in set(hrv) | set(bb):
+        h = hrv.get(k, {}).get("rec")
+        start, end = bb.get(k, {}).get("levels", (None, None))
+        summary = get(h, "hrvSummary")
+        if not ((isinstance(summary, dict) and summary) or start is not None or end is not None):
+            continue
+        if k[1] is None:
+            continue
+        status = get(h, "hrvSummary", "status")
+        out.append(dict(athlete_id=k[0], id="garmin:" + k[1].isoformat(), date=k[1],
+                        rmssd=num(get(h, "hrvSummary", "lastNightAvg")),
+                        hrv_score=HRV_SCORES.get(status.upper()) if isinstance(status, str) else None,
+                        body_battery_start=start, body_battery_end=end, fetched_at=k[2]))
+    return out
+
+
+def garmin_body_metrics(rows):
+    def first(rec):
+        lst = get(rec, "dateWeightList")
+        return lst[0] if isinstance(lst, list) and lst else None
+
+    weight = _latest_per_fetch([dict(athlete_id=r["athlete_id"], request_date=r["request_date"], fetched_at=r["fetched_at"],
+                                     seq=r["seq"], w=first(rec)) for r, _, rec in records(rows, "garmin", {"weight"})])
+    stress = _latest_per_fetch([dict(athlete_id=r["athlete_id"], request_date=r["request_date"], fetched_at=r["fetched_at"],
+                                     seq=r["seq"], s=get(rec, "avgStressLevel")) for r, _, rec in records(rows, "garmin", {"stress"})])
+    out = []
+    for k in set(weight) | set(stress):
+        w = weight.get(k, {}).get("w")
+        grams = num(get(w, "weight"))
+        kg = round(grams / 1000.0, 2) if grams else None
+        bmi = num(get(w, "bmi"))
+        s = trunc(stress.get(k, {}).get("s"))
+        if kg is None and bmi is None and s is None or k[1] is None:
+            continue
+        out.append(dict(athlete_id=k[0], id="garmin:" + k[1].isoformat(), date=k[1], weight_kg=kg, bmi=bmi,
+                        stress_avg=s, fetched_at=k[2]))
+    return out
