@@ -115,6 +115,17 @@ def _fp_values(rec: Column | None = None) -> Column:
     return F.filter(F.transform(vals, lambda v: F.try_variant_get(v, "$.fpVal", "double")), lambda x: x.isNotNull())
 
 
+# Point values are summed exactly, as decimals, so a total does not depend on summation order
+# (a calorie total truncated to an integer would otherwise flip between orders).
+EXACT = "decimal(38,12)"
+
+
+def _fp_exact(rec: Column | None = None) -> Column:
+    vals = F.coalesce(F.try_variant_get(F.col("rec") if rec is None else rec, "$.value", "array<variant>"),
+                      F.array().cast("array<variant>"))
+    return F.filter(F.transform(vals, lambda v: F.try_variant_get(v, "$.fpVal", EXACT)), lambda x: x.isNotNull())
+
+
 def session_totals(sessions: DataFrame, points: DataFrame) -> DataFrame:
     """Total distance and calories of every workout session from the points that start inside it.
 
@@ -122,17 +133,22 @@ def session_totals(sessions: DataFrame, points: DataFrame) -> DataFrame:
     when no value is found.  A point may count for several overlapping sessions.
     """
     s = _session_bounds(sessions).where(~F.coalesce(F.col("activity_type") == F.lit(SLEEP_TYPE), F.lit(False)))
-    fp = _fp_values()
+    fp = _fp_exact()
+    zero = F.lit(0).cast(EXACT)
     p = _points(points.where(F.col("dataset").isin("distance", "calories")),
-                {"fp_sum": F.aggregate(fp, F.lit(0.0), lambda a, x: a + x), "fp_n": F.size(fp)})
+                {"fp_sum": F.aggregate(fp, zero, lambda a, x: (a + x).cast(EXACT)), "fp_n": F.size(fp)})
     matched = _attribute(s, p).where(F.col("fp_n") > 0)
     totals = matched.groupBy("athlete_id", "session_id").agg(
-        F.sum(F.when(F.col("dataset") == "distance", F.col("fp_sum"))).alias("distance_m"),
-        F.sum(F.when(F.col("dataset") == "calories", F.col("fp_sum"))).alias("calories"),
-    )
+        F.sum(F.when(F.col("dataset") == "distance", F.col("fp_sum"))).cast("double").alias("distance_m"),
+        F.sum(F.when(F.col("dataset") == "calories", F.col("fp_sum"))).alias("calories_exact"),
+    ).withColumn("calories", F.col("calories_exact").cast("double"))
     return s.select("athlete_id", "session_id").join(totals, ["athlete_id", "session_id"], "left")
 
 
+def session_totals_view(totals: DataFrame) -> DataFrame:
+    return totals.select("athlete_id", "session_id", "distance_m", "calories")
+
+
 def sleep_stage_minutes(sessions: DataFrame, segments: DataFrame) -> DataFrame:
     """Minutes per stage for every sleep session, from the sleep segments that start inside it.
 
@@ -174,14 +190,14 @@ def activities(sessions: DataFrame, totals: DataFrame, as_of=None) -> DataFrame:
         "fetched_at", "seq", "pos",
         start.alias("start_instant"),
     )
-    t = totals.select("athlete_id", F.col("session_id").alias("external_id"), "distance_m", "calories")
+    t = totals.select("athlete_id", F.col("session_id").alias("external_id"), "distance_m", "calories_exact")
     return rows.join(t, ["athlete_id", "external_id"], "left").select(
         "athlete_id", "id", "platform", "external_id", "date", "start_time", "sport_type", "title", "duration_sec",
         "distance_m",
         F.lit(None).cast("double").alias("elevation_gain_m"),
         F.lit(None).cast("int").alias("avg_hr"),
         F.lit(None).cast("int").alias("max_hr"),
-        F.col("calories").try_cast("int").alias("calories"),
+        F.col("calories_exact").try_cast("int").alias("calories"),
         F.lit(None).cast("double").alias("avg_pace_sec_km"),
         F.lit(None).cast("double").alias("avg_power_w"),
         F.lit(None).cast("double").alias("training_load"),

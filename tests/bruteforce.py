@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from decimal import Decimal
 
 import duckdb
 
@@ -288,10 +289,11 @@ def session_totals(rows):
             if p["athlete_id"] != s["athlete_id"] or p["s"] is None:
                 continue
             if s["start"] * 1_000_000 <= p["s"] < s["end"] * 1_000_000:
-                vals = [num(v.get("fpVal")) for v in (p["p"].get("value") or []) if isinstance(v, dict) and v.get("fpVal") is not None]
+                vals = [Decimal(str(v.get("fpVal"))) for v in (p["p"].get("value") or [])
+                        if isinstance(v, dict) and v.get("fpVal") is not None]
                 if vals:
-                    tot[p["dataset"]] = (tot[p["dataset"]] or 0.0) + sum(vals)
-        out[(s["athlete_id"], s["sid"])] = (tot["distance"], tot["calories"])
+                    tot[p["dataset"]] = (tot[p["dataset"]] or Decimal(0)) + sum(vals)
+        out[(s["athlete_id"], s["sid"])] = tuple(None if t is None else float(t) for t in (tot["distance"], tot["calories"]))
     return out
 
 
@@ -424,3 +426,22 @@ def garmin_body_metrics(rows):
         out.append(dict(athlete_id=k[0], id="garmin:" + k[1].isoformat(), date=k[1], weight_kg=kg, bmi=bmi,
                         stress_avg=s, fetched_at=k[2]))
     return out
+
+
+def google_fit_activities(rows):
+    totals = session_totals(rows)
+    out = []
+    for row, pos, s in records(rows, "google_fit", {"sessions"}):
+        if get(s, "id") is None or get(s, "activityType") == 72:
+            continue
+        start, end = int(get(s, "startTimeMillis") or 0), int(get(s, "endTimeMillis") or 0)
+        st = ms_to_dt(start)
+        dist, cal = totals.get((row["athlete_id"], id_text(get(s, "id"))), (None, None))
+        out.append(dict(
+            athlete_id=row["athlete_id"], id="google_fit:" + id_text(get(s, "id")), date=st.date(), start_time=st,
+            sport_type=code_sport(get(s, "activityType"), GFIT), title=or_(get(s, "name"), get(s, "description")),
+            duration_sec=int((end - start) / 1000) if end > start else None, distance_m=dist,
+            avg_hr=None, max_hr=None, calories=trunc(cal), avg_pace_sec_km=None, training_load=None,
+            vo2max_estimate=None, fetched_at=row["fetched_at"], seq=row["seq"], pos=pos,
+        ))
+    return out
