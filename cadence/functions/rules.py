@@ -19,6 +19,20 @@ def map_literal(mapping: Mapping) -> Column:
     return F.create_map(*items)
 
 
+# Follows every parsed text, to show that the text ended where its value did.
+AFTER_JSON = "after the value"
+
+
+def parse_json(text: Column) -> Column:
+    """A text as VARIANT, or NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows.  Here the text is parsed as the first
+    item of an array, so a text that ends early or goes on is invalid.  Of repeated keys the last one counts.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{AFTER_JSON}"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == AFTER_JSON, F.try_variant_get(items, "$[0]", "variant"))
+
+
 def blank_to_null(c: Column) -> Column:
     """An empty string counts as absent."""
     return F.when(c != F.lit(""), c)

@@ -30,7 +30,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.rules import within_pct
+from cadence.functions.rules import parse_json, within_pct
 
 DEFAULT_PCT = 0.05
 PRIMARY = "garmin"
@@ -171,13 +171,16 @@ def dedup_activities(
     Primary rows are kept unchanged; no measure is copied over.  Idempotent.
     """
     removed = _removed_keys(activities, pct, primary, secondary)
-    return activities.join(removed, [A, "id"], "left_anti").select(*activities.columns)
+    # Only rows that can be duplicates go through the join.
+    can_repeat = F.col("platform").eqNullSafe(secondary)
+    kept = activities.where(can_repeat).join(removed, [A, "id"], "left_anti").select(*activities.columns)
+    return activities.where(~can_repeat).unionByName(kept)
 
 
 def merge_json_key(raw_json: Column, key: str, value: Column) -> Column:
     """Add or replace one top-level key of a JSON object; NULL or invalid JSON counts as ``{}``."""
     entries = F.coalesce(
-        F.from_json(raw_json, "map<string,variant>"), F.create_map().cast("map<string,variant>")
+        F.try_variant_get(parse_json(raw_json), "$", "map<string,variant>"), F.create_map().cast("map<string,variant>")
     )
     kept = F.map_filter(entries, lambda k, v: k != F.lit(key))
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), value.cast("variant"))))
@@ -206,15 +209,3 @@ def dedup_lineage(
         "merged_strava_id",
         merge_json_key(F.col("raw_json"), "merged_strava_id", F.col("merged_strava_id")).alias("raw_json"),
     )
-
-
-def with_lineage(activities: DataFrame, pct: float = DEFAULT_PCT) -> DataFrame:
-    """The deduplicated activities with the lineage tag written into the surviving rows' payloads."""
-    tags = dedup_lineage(activities, pct).select(A, "id", F.col("raw_json").alias("tagged_raw_json"))
-    kept = dedup_activities(activities, pct)
-    return (
-        kept.join(tags, [A, "id"], "left")
-        .withColumn("raw_json", F.coalesce(F.col("tagged_raw_json"), F.col("raw_json")))
-        .drop("tagged_raw_json")
-        .select(*activities.columns)
-    )

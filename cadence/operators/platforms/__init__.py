@@ -9,7 +9,7 @@ other change.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,15 @@ from cadence.sources.landing import payload_records, register_record_location, w
 ACTIVITY_VERSION_COLUMNS = schemas.ACTIVITY_RECORD_COLUMNS + ["start_instant"]
 
 
+@dataclass(frozen=True)
+class DailyKind:
+    """Sleep, HRV or body rows of a platform: the datasets they come from, and the function from their records to
+    rows with the columns of that table (without ``created_at``) and ``fetched_at``, ``seq`` and ``pos``."""
+
+    datasets: tuple[str, ...]
+    normalise: Callable[[DataFrame], DataFrame]
+
+
 @dataclass
 class Platform:
     """How one platform's landed activity records become activity versions.
@@ -40,6 +49,8 @@ class Platform:
     window_by_day: bool = False
     # Where the records sit in each dataset's responses, for datasets the landing reader does not know.
     locations: dict[str, Callable] | None = None
+    # What it delivers besides activities, by table: ``sleep``, ``hrv``, ``body_metrics``.
+    daily: dict[str, DailyKind] = field(default_factory=dict)
 
 
 def _google_fit_activities(records: DataFrame, as_of) -> DataFrame:
@@ -114,13 +125,21 @@ def _wanted(platforms, name: str) -> bool:
     return platforms is None or name in platforms
 
 
+def _registered(landing: DataFrame, kind: str, columns: list[str], platforms) -> list[DataFrame]:
+    """The rows of one table that registered platforms deliver through ``Platform.daily``."""
+    return [
+        p.daily[kind].normalise(records_of(landing, name, p.daily[kind].datasets, p.locations)).select(*columns)
+        for name, p in PLATFORMS.items() if kind in p.daily and _wanted(platforms, name)
+    ]
+
+
 def _empty(landing: DataFrame, columns: list[str], like: DataFrame) -> DataFrame:
     return like.where(F.lit(False)).select(*columns)
 
 
 def sleep_versions(landing: DataFrame, platforms=None) -> DataFrame:
-    """Garmin nights and Google Fit sleep sessions as sleep row versions."""
-    parts = []
+    """Garmin nights, Google Fit sleep sessions and other platforms' nights as sleep row versions."""
+    parts = _registered(landing, "sleep", SLEEP_VERSION_COLUMNS, platforms)
     if _wanted(platforms, "garmin"):
         parts.append(garmin.sleep(records_of(landing, "garmin", ["sleep"])).select(*SLEEP_VERSION_COLUMNS))
     if _wanted(platforms, "google_fit"):
@@ -137,12 +156,13 @@ def hrv_versions(landing: DataFrame, platforms=None) -> DataFrame:
     """Garmin HRV days combined with same-fetch body-battery levels."""
     df = garmin.hrv(records_of(landing, "garmin", ["hrv"]), records_of(landing, "garmin", ["body_battery"]))
     df = df.select(*HRV_VERSION_COLUMNS)
-    return df if _wanted(platforms, "garmin") else df.where(F.lit(False))
+    own = df if _wanted(platforms, "garmin") else df.where(F.lit(False))
+    return reduce(DataFrame.unionByName, _registered(landing, "hrv", HRV_VERSION_COLUMNS, platforms), own)
 
 
 def body_versions(landing: DataFrame, platforms=None) -> DataFrame:
-    """Garmin weigh-ins with stress, and Google Fit weight points, as body row versions."""
-    parts = []
+    """Garmin weigh-ins with stress, Google Fit weight points and other platforms' rows, as body row versions."""
+    parts = _registered(landing, "body_metrics", BODY_VERSION_COLUMNS, platforms)
     if _wanted(platforms, "garmin"):
         parts.append(
             garmin.body_metrics(records_of(landing, "garmin", ["weight"]), records_of(landing, "garmin", ["stress"]))

@@ -65,7 +65,7 @@ def activities(records: DataFrame, as_of=None) -> DataFrame:
         platform_id(PLATFORM, external_id).alias("id"),
         F.lit(PLATFORM).alias("platform"),
         external_id.alias("external_id"),
-        F.substring(day_text, 1, 10).try_cast("date").alias("date"),
+        F.when(day_text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring(day_text, 1, 10).try_cast("date")).alias("date"),
         local.try_cast("timestamp_ntz").alias("start_time"),
         sport_from_name(text("$.activityType.typeKey"), SPORTS).alias("sport_type"),
         text("$.activityName").alias("title"),

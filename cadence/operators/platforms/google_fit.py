@@ -2,10 +2,8 @@
 sleep stages and weight.
 
 Points are attributed to sessions by an interval join: a point belongs to a session of the same
-athlete when its start lies in ``[start, end)`` of the session.  The join is bucketed by UTC hour
-(each session is expanded to the hours it covers, each point sits in one hour), so it never
-compares an athlete's whole history or even a whole day; the few sessions spanning more than a
-week are matched on the athlete alone, exactly, as a separate small join.
+athlete when its start lies in ``[start, end)`` of the session.  The join is bucketed by time, with larger
+buckets for longer sessions, so it never compares an athlete's whole history.
 """
 
 from __future__ import annotations
@@ -18,8 +16,11 @@ from cadence.operators.platforms.common import decimal_text, epoch_ms, get, plat
 
 PLATFORM = "google_fit"
 SLEEP_TYPE = 72
-# Sessions longer than this many UTC days are matched to points without day buckets.
-MAX_BUCKETED_DAYS = 8
+# Sizes of the time buckets that sessions and points meet in, and how many of one size a session may cover.
+BUCKET_HOURS = (1, 32, 1024, 32_768, 1_048_576)
+MOST_BUCKETS = 33
+# The furthest milliseconds from 1970 that a time in nanoseconds can have.
+LAST_POINT_MS = 9_223_372_036_854
 
 # Google Fit activity type codes and the sport each one is reported as.
 SPORTS = {
@@ -79,35 +80,41 @@ def _points(points: DataFrame, extra: dict[str, Column]) -> DataFrame:
     return _latest(p, ["athlete_id", "dataset", "start_ns", "end_ns"])
 
 
+def _bucket(ms: Column, level: int) -> Column:
+    return F.floor(ms / F.lit(BUCKET_HOURS[level] * MS_PER_HOUR))
+
+
+def session_buckets(start_ms: Column, end_ms: Column) -> Column:
+    """The time buckets that ``[start, end)`` covers, at the smallest size where they are few."""
+    first, last = F.greatest(start_ms, F.lit(-LAST_POINT_MS)), F.least(end_ms, F.lit(LAST_POINT_MS)) - 1
+    found = None
+    for level in range(len(BUCKET_HOURS)):
+        low, high = _bucket(first, level), _bucket(last, level)
+        few = (last >= first) & (high - low < MOST_BUCKETS)
+        buckets = F.transform(F.sequence(low, high), lambda b: F.struct(F.lit(level).alias("level"), b.alias("bucket")))
+        found = F.when(few, buckets) if found is None else found.when(few, buckets)
+    return found
+
+
+def point_buckets(ms: Column) -> Column:
+    """The bucket of every size that a point in time lies in."""
+    return F.array(*[F.struct(F.lit(n).alias("level"), _bucket(ms, n).alias("bucket")) for n in range(len(BUCKET_HOURS))])
+
+
 def _attribute(sessions: DataFrame, points: DataFrame) -> DataFrame:
-    """(session, point) pairs where the point starts inside the session; hour-bucketed join.
+    """(session, point) pairs where the point starts inside the session.
 
-    Each session is expanded to the UTC hours it covers and each point sits in one hour, so a
-    session is only compared with the points of its own hours, however many sessions and points
-    an athlete has in a day.  Sessions covering more than ``MAX_BUCKETED_DAYS`` days (rare, such as a
-    session without a start) are matched on the athlete alone, exactly, as a separate join.
+    A session of any length covers a few buckets of one size, and a point has one bucket per size, so a session
+    is only compared with points of its own time, however many an athlete has.
     """
-    valid = sessions.where(F.col("end_ms") > F.col("start_ms"))
-    first_hour = F.floor(F.col("start_ms") / F.lit(MS_PER_HOUR))
-    last_hour = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(MS_PER_HOUR))
-    span = last_hour - first_hour
-    max_hours = MAX_BUCKETED_DAYS * 24
-    short = valid.where(span < F.lit(max_hours)).select(
-        "*", F.explode(F.sequence(first_hour, last_hour)).alias("hour")
-    )
-    long = valid.where(span >= F.lit(max_hours))
-    pts = points.where(F.col("start_ns").isNotNull()).withColumn(
-        "hour", F.floor(F.col("start_ns") / F.lit(MS_PER_HOUR * NS_PER_MS))
-    )
-    inside = (F.col("start_ns") >= F.col("start_ms") * F.lit(NS_PER_MS)) & (
-        F.col("start_ns") < F.col("end_ms") * F.lit(NS_PER_MS)
-    )
-    s_cols = ["athlete_id", "session_id", "start_ms", "end_ms"]
-    p_cols = [c for c in pts.columns if c not in ("athlete_id",)]
-    by_hour = short.select(*s_cols, "hour").join(pts.select("athlete_id", *p_cols), ["athlete_id", "hour"]).where(inside)
-    by_athlete = long.select(*s_cols).join(pts.select("athlete_id", *p_cols), ["athlete_id"]).where(inside)
-    cols = ["athlete_id", "session_id"] + [c for c in p_cols if c != "hour"]
-    return by_hour.select(*cols).unionByName(by_athlete.select(*cols))
+    found = sessions.select("athlete_id", "session_id", "start_ms", "end_ms", F.explode(session_buckets(F.col("start_ms"), F.col("end_ms"))).alias("at"))
+    # Whole milliseconds, rounded down: bounds in nanoseconds could overflow.
+    point_ms = F.expr(f"(start_ns - pmod(start_ns, {NS_PER_MS})) div {NS_PER_MS}")
+    timed = points.where(F.col("start_ns").isNotNull()).withColumn("point_ms", point_ms)
+    timed = timed.withColumn("at", F.explode(point_buckets(F.col("point_ms"))))
+    inside = (F.col("point_ms") >= F.col("start_ms")) & (F.col("point_ms") < F.col("end_ms"))
+    columns = [c for c in points.columns if c != "athlete_id"]
+    return found.join(timed, ["athlete_id", "at"]).where(inside).select("athlete_id", "session_id", *columns)
 
 
 def _fp_values(rec: Column | None = None) -> Column:

@@ -341,12 +341,13 @@ def sync_window_filter_job(spark, root):
 
 # -- merges and syncs ----------------------------------------------------------------------------
 
-def _warehouse(spark, root, name, kinds=("activities", "sleep", "hrv", "body_metrics", "sync_log"), dedup_view=True):
+def _warehouse(spark, root, name, kinds=("activities", "sleep", "hrv", "body_metrics", "sync_log"), dedup_view=True, folder=None):
+    """A copy of the tables to work on: in a folder of its own, or in `folder`, where a later run goes on."""
     from cadence.plans.sync import Warehouse
 
     sess.configure(spark)
     tables = {k: read_table(spark, root, k) for k in kinds}
-    return Warehouse(spark, sess.new_run_dir(spark, name)).initialise(tables, dedup_view)
+    return Warehouse(spark, folder or sess.new_run_dir(spark, name)).initialise(tables, dedup_view)
 
 
 def _upsert_job(spark, root, kind, versions_of):
@@ -422,27 +423,27 @@ def sync_summary_job(spark, root):
 
 # -- streams -------------------------------------------------------------------------------------
 
-def incremental_sync_stream_job(spark, root):
+def incremental_sync_stream_job(spark, root, folder=None):
     """Stream the landing files into a fresh copy of the tables; return the deduplicated activities."""
     from cadence.streaming import incremental as inc
 
-    wh = _warehouse(spark, root, "stream")
+    wh = _warehouse(spark, root, "stream", folder=folder)
     return inc.incremental_sync_stream(spark, inc.landing_source_path(spark, root), wh, wh.path("stream-checkpoint"))
 
 
-def rolling_load_stream_job(spark, root):
+def rolling_load_stream_job(spark, root, folder=None):
     from cadence.streaming import incremental as inc
 
-    wh = _warehouse(spark, root, "rolling-stream")
+    wh = _warehouse(spark, root, "rolling-stream", folder=folder)
     return inc.rolling_load_stream(
         spark, inc.landing_source_path(spark, root), wh, read_table(spark, root, "athletes"), wh.path("stream-checkpoint")
     )
 
 
-def anomaly_alerts_stream_job(spark, root):
+def anomaly_alerts_stream_job(spark, root, folder=None):
     from cadence.streaming import incremental as inc
 
-    wh = _warehouse(spark, root, "alerts-stream")
+    wh = _warehouse(spark, root, "alerts-stream", folder=folder)
     return inc.anomaly_alerts_stream(spark, inc.landing_source_path(spark, root), wh, wh.path("stream-checkpoint"))
 
 

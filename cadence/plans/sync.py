@@ -15,13 +15,14 @@ rejects table and messages in the run log, not exceptions.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.functions.rules import instant_to_utc_wall
+from cadence.functions.rules import instant_to_utc_wall, parse_json
 from cadence.operators import dedup, upsert
 from cadence.operators import platforms as pf
 from cadence.operators.window import activities_in_window, days_in_window, resolve_window
@@ -34,6 +35,7 @@ REJECTS_DDL = (
     "athlete_id BIGINT, platform STRING, dataset STRING, request_date DATE, fetched_at TIMESTAMP, seq BIGINT, "
     "pos INT, reason STRING, error STRING, batch STRING"
 )
+REFRESH_DDL = "batch STRING, month STRING, done BOOLEAN"
 KINDS = ("activities", "sleep", "hrv", "body_metrics")
 # The kinds each platform delivers.
 DELIVERS = {
@@ -53,6 +55,22 @@ FAILING_KINDS = {
 }
 
 
+def delivered_kinds() -> dict[str, tuple[str, ...]]:
+    """The kinds of records that each registered platform delivers."""
+    return {name: DELIVERS.get(name, ("activities", *p.daily)) for name, p in pf.PLATFORMS.items()}
+
+
+def failing_kinds() -> dict[tuple[str, str], tuple[str, ...]]:
+    """The kinds that fail with each dataset, also for platforms registered later."""
+    added = {}
+    for name, p in pf.PLATFORMS.items():
+        if name not in DELIVERS:
+            for kind, datasets in [("activities", p.datasets), *((k, d.datasets) for k, d in p.daily.items())]:
+                for dataset in datasets:
+                    added[name, dataset] = (*added.get((name, dataset), ()), kind)
+    return FAILING_KINDS | added
+
+
 def sync_error_report(landing: DataFrame) -> DataFrame:
     """Status and message per athlete and platform, failures isolated by kind.
 
@@ -65,9 +83,9 @@ def sync_error_report(landing: DataFrame) -> DataFrame:
     auth = landing.where(F.col("dataset") == F.lit("auth")).groupBy(A, "platform").agg(
         F.min_by("error", order).alias("auth_error")
     )
-    failed = F.col("error").isNotNull() | F.try_parse_json(F.col("payload")).isNull()
+    failed = F.col("error").isNotNull() | parse_json(F.col("payload")).isNull()
     kinds = None
-    for (platform, dataset), ks in FAILING_KINDS.items():
+    for (platform, dataset), ks in failing_kinds().items():
         case = (F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset))
         arr = F.array(*[F.lit(k) for k in ks])
         kinds = F.when(case, arr) if kinds is None else kinds.when(case, arr)
@@ -143,6 +161,18 @@ class Warehouse:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(self.path("rejects"))
 
+    def note_refresh(self, batch: str, months: list[str], done: bool) -> None:
+        """Write down that months of the dedup view must be refreshed, or that they were."""
+        rows = self.spark.createDataFrame([(batch, m, done) for m in months], REFRESH_DDL)
+        rows.coalesce(1).write.mode("append").parquet(self.path("dedup_refresh"))
+
+    def open_refreshes(self) -> list[tuple[str, str]]:
+        """(batch, month) still to refresh, also those that an interrupted run left."""
+        if not upsert.complete(self.spark, self.path("dedup_refresh")):
+            return []
+        noted = self.spark.read.schema(REFRESH_DDL).parquet(self.path("dedup_refresh"))
+        return [(r[0], r[1]) for r in noted.groupBy("batch", "month").agg(F.max("done").alias("done")).where("not done").collect()]
+
     def refresh_dedup(self, months: list[str]) -> None:
         """Recompute the dedup view of the given months; pairs never cross a day."""
         if not months:
@@ -181,14 +211,18 @@ def offered_records(versions: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "all", since=None, until=None,
-             full_history: bool = False, as_of=AS_OF, batch: str = "batch",
+             full_history: bool = False, as_of=AS_OF, batch: str | None = None,
              partners: DataFrame | None = None) -> DataFrame:
     """Sync one landing batch into the warehouse; returns the run-log rows it appended.
 
+    ``batch`` names the run.  Only to repeat a run give its name again: its log rows and rejects are then
+    replaced, while a run without a name adds its own.
+
     ``partners`` are earlier responses that records of this batch combine with (see
     ``cadence.streaming.archive``); they are normalised together with the batch.
     """
     spark = warehouse.spark
+    batch = batch or f"run-{uuid.uuid4().hex}"
     names = _platforms(platform)
     if platform not in (None, "", "all"):
         landing = landing.where(F.col("platform") == F.lit(platform))
@@ -196,13 +230,18 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
     warehouse._write_rejects(landing_rejects(landing), batch)
     source = landing if partners is None else landing.unionByName(partners)
     versions = {k: v.persist() for k, v in windowed_versions(source, names, start, end, as_of).items()}
-    # Months whose dedup view may change: computed before the merge rewrites the activities.
-    touched_activity_months = _months_touched(warehouse, versions["activities"])
+    # Months whose dedup view may change.  They are found and stored before the merge rewrites the activities,
+    # so that they are also refreshed if this run stops in between.
+    warehouse.note_refresh(batch, _months_touched(warehouse, versions["activities"]), done=False)
     _run_concurrently([
         lambda k=kind, v=v: upsert.upsert(spark, warehouse.path(k), k, v) for kind, v in versions.items()
     ])
-    warehouse.refresh_dedup(touched_activity_months)
-    counts = offered_records(versions).groupBy(A, "platform").agg(F.count(F.lit(1)).alias("records_added"))
+    noted = warehouse.open_refreshes()
+    warehouse.refresh_dedup(sorted({month for _, month in noted}))
+    for name in {name for name, _ in noted}:
+        warehouse.note_refresh(name, [month for own, month in noted if own == name], done=True)
+    own = versions if partners is None else windowed_versions(landing, names, start, end, as_of)
+    counts = offered_records(own).groupBy(A, "platform").agg(F.count(F.lit(1)).alias("records_added"))
     status = sync_error_report(landing)
     last = landing.groupBy(A, "platform").agg(F.max("fetched_at").alias("fetched"))
     log = (
@@ -263,7 +302,7 @@ def sync_summary(warehouse: Warehouse, landing: DataFrame, platform: str | None
     recs = offered_records(versions).groupBy(A, "platform", "kind").agg(F.count(F.lit(1)).alias("records"))
     present = landing.select(A, "platform").distinct()
     delivers = None
-    for p, ks in DELIVERS.items():
+    for p, ks in delivered_kinds().items():
         case = F.col("platform") == F.lit(p)
         arr = F.array(*[F.lit(k) for k in ks])
         delivers = F.when(case, arr) if delivers is None else delivers.when(case, arr)

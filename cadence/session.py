@@ -15,7 +15,9 @@ WAREHOUSE_CONF = "spark.cadence.warehouse.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job depends on: UTC session time and adaptive execution."""
+    """Pin the settings every job depends on: UTC session time, adaptive execution, and JSON objects that
+    may repeat a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.rules import parse_json
+
 
 def activity_documents(activities: DataFrame) -> DataFrame:
     """One JSON document per activity: every column a key, NULLs kept, ISO dates and timestamps.
@@ -12,7 +14,7 @@ def activity_documents(activities: DataFrame) -> DataFrame:
     ``raw_json`` is embedded as JSON when it parses, and kept as a string otherwise.
     """
     fields = [
-        F.coalesce(F.try_parse_json("raw_json"), F.col("raw_json").cast("variant")).alias("raw_json")
+        F.coalesce(parse_json(F.col("raw_json")), F.col("raw_json").cast("variant")).alias("raw_json")
         if c == "raw_json" else F.col(c)
         for c in activities.columns
     ]

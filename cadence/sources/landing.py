@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
+from cadence.functions.rules import parse_json
 from cadence.session import join_path
 
 LANDING_META = ["athlete_id", "platform", "dataset", "request_date", "fetched_at", "seq"]
@@ -20,18 +21,7 @@ LANDING_META = ["athlete_id", "platform", "dataset", "request_date", "fetched_at
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Scan ``<root>/landing.parquet`` with the landing schema, never inferred."""
-    return spread(spark.read.schema(schemas.schema("landing")).parquet(join_path(root, "landing.parquet")))
-
-
-def spread(landing: DataFrame) -> DataFrame:
-    """Parsing payloads is CPU-bound: when a scan yields fewer splits than the cluster has cores
-    (a few large row groups), spread the responses over all cores first.  A scan of many files
-    already has enough splits and is left as it is."""
-    spark = landing.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if landing.rdd.getNumPartitions() < cores:
-        return landing.repartition(cores)
-    return landing
+    return spark.read.schema(schemas.schema("landing")).parquet(join_path(root, "landing.parquet"))
 
 
 def _array(v: Column, path: str = "$") -> Column:
@@ -110,7 +100,7 @@ def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = Non
         wanted = wanted | ((F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset)))
     # Unparsable payloads locate no records; no separate filter, so each payload is parsed once.
     rows = landing.where(wanted & (F.col("dataset") != F.lit("auth")) & F.col("error").isNull()).select(
-        *LANDING_META, F.try_parse_json(F.col("payload")).alias("v")
+        *LANDING_META, parse_json(F.col("payload")).alias("v")
     )
     located = None
     for platform, dataset in pairs:
@@ -177,7 +167,7 @@ def landing_rejects(landing: DataFrame) -> DataFrame:
         F.when(is_auth, F.lit("auth_failed")).otherwise(F.lit("fetch_error")).alias("reason"), "error",
     )
     # Only responses that were fetched are parsed, once, in the filter.
-    bad_json = landing.where(~is_auth & F.col("error").isNull() & F.try_parse_json(F.col("payload")).isNull()).select(
+    bad_json = landing.where(~is_auth & F.col("error").isNull() & parse_json(F.col("payload")).isNull()).select(
         *LANDING_META, no_pos, F.lit("bad_json").alias("reason"), "error"
     )
     failed = fetch_failed.unionByName(bad_json)
@@ -200,7 +190,7 @@ def landing_quality(landing: DataFrame) -> DataFrame:
         F.xxhash64("payload").alias("payload_hash"), F.length("payload").alias("payload_len"),
         F.col("payload").isNull().alias("payload_null"),
     ]
-    bad_json = F.col("error").isNull() & F.try_parse_json(F.col("payload")).isNull()
+    bad_json = F.col("error").isNull() & parse_json(F.col("payload")).isNull()
     flags = landing.select(
         *ident,
         (F.col("error").isNotNull() | (F.col("dataset") == F.lit("auth"))).alias("is_failed"),
