@@ -89,6 +89,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     """
     rows = usable(vectors)
     total = rows.count()
+    if not total:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     wanted = min(MOST_PIVOTS, math.ceil(PIVOTS * math.sqrt(total)))
     sampled = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).collect()
     pivots = np.array([r["embedding"] for r in sampled], float).reshape(len(sampled), -1)
