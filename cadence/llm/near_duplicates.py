@@ -7,8 +7,8 @@ of entries are candidates.
 
 Texts with the same set are one class from the start, however many copies there are.  Within a band's bucket the
 classes are compared with one of them at first, which links the bulk of a large group in as many comparisons as it
-has members.  Only classes that are still apart are then compared with each other, all of them, so that no link
-between two components of a bucket is missed.
+has members.  Where a bucket still holds several components, its classes are then compared with each other, all of them
+and block by block, so that no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ BANDS, ROWS = 28, 5
 PERMUTATIONS = BANDS * ROWS // 2
 # Shingles hashed under all permutations at a time.
 STEP = 20_000
+# Texts of a block when components are compared, and shingles that are counted at a time.
+BLOCK_ROWS, COLUMNS = 200, 4096
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 2**32, (PERMUTATIONS, 1), np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 2**32, (PERMUTATIONS, 1), np.uint32)
@@ -92,6 +94,46 @@ def _similar(left: Column, right: Column, words: int, percent: int) -> Column:
     return similar(left, right)
 
 
+def _compare_blocks(words: int, percent: int):
+    def compare(rows: pa.Table) -> pa.Table:
+        """One link for each two components that have any between the two blocks of a group."""
+        ids, components, blocks = (rows[name].to_numpy() for name in ("id", "component", "block"))
+        sets = [shingles(text or "", words) for text in rows["text"].to_pylist()]
+        sizes = np.array([len(own) for own in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Only shingles of several texts can be shared.
+        column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[place]
+        shared = np.zeros((len(sets), len(sets)), np.float32)
+        for begin in range(0, int(column.max()) + 1, COLUMNS):
+            here = (column >= begin) & (column < begin + COLUMNS)
+            contains = np.zeros((len(sets), COLUMNS), np.float32)
+            contains[owner[here], column[here] - begin] = 1
+            shared += contains @ contains.T
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        linked &= (components[:, None] < components) & ((blocks[:, None] != blocks) | (rows["low"][0] == rows["high"][0]))
+        a, b = np.nonzero(linked)
+        _, one = np.unique(np.stack([components[a], components[b]]), axis=1, return_index=True)
+        return pa.table({"a": pa.array(ids[a[one]], pa.int64()), "b": pa.array(ids[b[one]], pa.int64())})
+
+    return compare
+
+
+def _links_between_components(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between different components of a cluster, from `members` (cluster, id, component).
+
+    A cluster is cut into blocks, and each two blocks are compared in a task of their own, so that a cluster of any
+    size is compared as a whole without holding it in one place or making a row for each pair.
+    """
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+    key = ["cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    rows = dealt.select(*key, "id", "component", "block", "text")
+    return saved(rows.groupBy("cluster", "low", "high").applyInArrow(_compare_blocks(words, percent), "a long, b long"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in `links` (a, b): the smallest id that it is linked with, directly or not.
 
@@ -147,15 +189,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     together = buckets.join(shared, "band").where(F.col("id") != F.col("first.id"))
     links = confirmed(together.select(F.col("first.id").alias("a"), F.col("first.size").alias("size_a"), F.col("id").alias("b"), F.col("size").alias("size_b")))
     parts = saved(connected_components(links))
-    found = buckets.join(shared.select("band"), "band").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    found = buckets.join(shared, "band").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = found.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    open_rows = saved(found.join(apart, "band"))
-    left, right = (open_rows.select("band", F.col("id").alias(k), F.col("size").alias(f"size_{k}"), F.col("component").alias(f"component_{k}")) for k in "ab")
-    rest = left.join(right, "band").where("component_a < component_b").where(
-        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    tested = shared.select("band", F.col("first.id").alias("first"))
-    rest = rest.join(tested, "band").where("a != first and b != first")
-    parts = connected_components(links.union(confirmed(rest)))
+    # The buckets of one group of copies mostly start with the same document; together they are compared once.
+    members = saved(found.join(apart, "band").select(F.col("first.id").alias("cluster"), "id", "component").distinct())
+    parts = connected_components(links.union(_links_between_components(members, texts, words, percent)))
 
     ids = classes.select("class", "id").join(parts, "id", "left").select("class", F.coalesce("component", "id").alias("component_id"))
     return rows.join(ids, "class", "left").select(
