@@ -156,6 +156,22 @@ def weekly_load_deduped(flagged: DataFrame) -> DataFrame:
     )
 
 
+def weekly_load_by_platform(deduplicated: DataFrame) -> DataFrame:
+    """Weekly load per athlete and platform from the deduplicated activities, and its share of the athlete's week.
+
+    A workout that two platforms recorded counts for the one whose row was kept.  The share is NULL in a week
+    without load.
+    """
+    rows = deduplicated.groupBy(A, week_start(F.col("date")).alias("week"), "platform").agg(
+        F.count(F.lit(1)).alias("activities"),
+        F.coalesce(F.sum("training_load"), F.lit(0.0)).alias("total_load"),
+        F.coalesce(F.sum("duration_sec"), F.lit(0)).cast("bigint").alias("total_duration_sec"),
+    )
+    # One row per platform is left of each week here.
+    week = F.sum("total_load").over(Window.partitionBy(A, "week"))
+    return rows.withColumn("load_share", F.when(week != 0, F.col("total_load") / week))
+
+
 BY_SPORT_TYPE = "array<struct<sport_type:string,count:bigint,duration_sec:bigint>>"
 
 

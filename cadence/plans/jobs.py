@@ -81,6 +81,10 @@ def weekly_load_deduped_job(spark, root):
     return act.weekly_load_deduped(dedup.flag_removed(_read(spark, root, "activities")))
 
 
+def weekly_load_deduped_by_platform_job(spark, root):
+    return act.weekly_load_by_platform(dedup.dedup_activities(_read(spark, root, "activities")))
+
+
 # -- activities ----------------------------------------------------------------------------------
 
 def list_activities_job(spark, root):

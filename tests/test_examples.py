@@ -245,6 +245,18 @@ def test_daily_series_drops_null_days_trend_keeps_them(spark):
         metrics.daily_series(tables, "steps")
 
 
+def test_weekly_load_by_platform_shares(spark):
+    rows = [
+        act_row("garmin:a", "garmin", duration=600, distance=1.0, training_load=30.0), act_row("strava:a", "strava", duration=600, distance=1.0, training_load=99.0),
+        act_row("suunto:b", "suunto", duration=50, training_load=10.0), act_row("suunto:c", "suunto", day=T + dt.timedelta(days=7)),
+    ]
+    got = act.weekly_load_by_platform(dedup.dedup_activities(activities_df(spark, rows))).collect()
+    monday = dt.date(2025, 5, 26)
+    assert {(r.week, r.platform): (r.activities, r.total_load, r.total_duration_sec, r.load_share) for r in got} == {
+        (monday, "garmin"): (1, 30.0, 600, 0.75), (monday, "suunto"): (1, 10.0, 50, 0.25),
+        (monday + dt.timedelta(days=7), "suunto"): (1, 0.0, 0, None)}
+
+
 def test_weekly_summary_empty_week_gives_zeros(spark):
     athletes = spark.createDataFrame([(1,), (2,)], "athlete_id bigint")
     df = activities_df(spark, [act_row("garmin:1", "garmin", duration=100, sport=None), act_row("garmin:2", "garmin", duration=300)])
