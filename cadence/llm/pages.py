@@ -29,10 +29,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.common import strings
+from cadence.llm.common import saved, strings
 
 # Share of the content measure in a node's importance; presentation has the rest.
 CONTENT = 0.9
+# Unimportant nodes, over all hosts, that may be sent to every task.
+SENT_NODES = 20_000
 
 PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -164,4 +166,8 @@ def main_text(html: Column, frame: Column) -> Column:
 def with_main_text(pages: DataFrame) -> DataFrame:
     """`pages` (url, html, …) with a column `text`, one row per row."""
     rows = pages.select(F.struct("*").alias("row"), host_of(F.col("url")).alias("host"))
-    return rows.join(unimportant_nodes(pages), "host", "left").select("row.*", main_text(F.col("row.html"), F.col("frame")).alias("text"))
+    frames = saved(unimportant_nodes(pages))
+    # A few nodes are sent to every task, so that pages stay where they are; more are joined by host.
+    if (frames.agg(F.sum(F.size("frame"))).first()[0] or 0) <= SENT_NODES:
+        frames = F.broadcast(frames)
+    return rows.join(frames, "host", "left").select("row.*", main_text(F.col("row.html"), F.col("frame")).alias("text"))
