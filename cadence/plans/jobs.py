@@ -16,7 +16,7 @@ from cadence import session as sess
 from cadence.functions.rules import date_in
 from cadence.operators import dedup
 from cadence.plans import activities as act
-from cadence.plans import coaching, health, metrics, status
+from cadence.plans import coaching, health, metrics, readiness, status
 from cadence.plans.defaults import AS_OF, HISTORY_FROM, HISTORY_TO, as_date
 from cadence.sources.tables import read_table
 
@@ -485,3 +485,27 @@ def acute_chronic_ratio_job(spark, root):
     return coaching.acute_chronic_ratio(
         deduplicated(spark, root, HISTORY_FROM - dt.timedelta(days=27), HISTORY_TO), _read(spark, root, "athletes")
     )
+
+
+def sleep_debt_job(spark, root):
+    return readiness.sleep_debt(_read(spark, root, "sleep"))
+
+
+def hrv_baseline_bands_job(spark, root):
+    return readiness.hrv_baseline_bands(_read(spark, root, "hrv"))
+
+
+def overtraining_weeks_job(spark, root):
+    return readiness.overtraining_weeks(metric_tables(spark, root), _read(spark, root, "athletes"))
+
+
+def load_recovery_lag_job(spark, root):
+    return readiness.load_recovery_lag(metric_tables(spark, root), _read(spark, root, "athletes"))
+
+
+def sync_outages_job(spark, root):
+    return status.sync_outages(_read(spark, root, "sync_log"))
+
+
+def backfill_gaps_job(spark, root):
+    return status.backfill_gaps(_read(spark, root, "landing"))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cadence.operators import dedup_sql
-from cadence.plans import activities_sql, coaching_sql, health_sql, jobs, metrics_sql, status_sql, sync_sql
+from cadence.plans import activities_sql, coaching_sql, health_sql, jobs, metrics_sql, readiness_sql, status_sql, sync_sql
 from tests.compare import assert_same, duck
 
 A = "athlete_id"
@@ -50,6 +50,9 @@ CASES = [
     ("sync_status", status_sql.SYNC_STATUS_SQL, [A, "platform"]),
     ("sync_error_report", sync_sql.SYNC_ERROR_REPORT_SQL, [A, "platform"]),
     ("acute_chronic_ratio", coaching_sql.ACUTE_CHRONIC_RATIO_SQL, [A, "date"]),
+    ("sleep_debt", readiness_sql.SLEEP_DEBT_SQL, [A, "date"]),
+    ("hrv_baseline_bands", readiness_sql.HRV_BASELINE_BANDS_SQL, [A, "date"]),
+    ("load_recovery_lag", readiness_sql.LOAD_RECOVERY_LAG_SQL, [A, "metric", "lag"]),
 ]
 TOLERANCE = {"correlate": 1.01e-4, "correlation_matrix": 1.01e-4}
 JSON_COLUMNS = {"dedup_lineage": ("raw_json",)}
