@@ -221,6 +221,7 @@ def test_personal_data_spans_and_masks(spark):
     texts = ODD_TEXTS + [
         "write to ann.b+c@mail.example.org, or a@b.cc@d.ee!", "x@y @z.com a@b", "host 10.0.0.256 and 192.168.1.77.5 or 1.2.3",
         "card 4539 1488 0343 6467 or 4539148803436468 or 1234", "call +44 (20) 7946-0958 now, +1 23, 🙂 +49.30.1234567.",
+        "use 8.8.8.8 for DNS", "1.1.1.1", "a@b.c", "+12345678", "4539148803436467",
     ]
     strict = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
