@@ -239,3 +239,32 @@ def test_personal_data_spans_and_masks(spark):
         for kind, start, end in sorted(expected, key=lambda s: -s[1]):
             text = f"{text[:start]}<{kind}>{text[end:]}"
         assert (masked[r.doc_id] or "") == text
+
+
+def test_personal_data_written_in_other_ways_are_found(spark):
+    # All addresses and numbers are made up for the test.
+    rng = random.Random(9)
+
+    def luhn(digits):
+        return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def number(good):
+        while True:
+            digits = [4] + [rng.randrange(10) for _ in range(15)]
+            if luhn(digits) == good:
+                return "".join(map(str, digits))
+
+    def sentence(inner):
+        return " ".join([*made_up_words(rng, 6), inner, *made_up_words(rng, 6)])
+
+    texts = []
+    for _ in range(150):
+        phone = f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+        texts += map(sentence, (phone, f"{made_up_words(rng, 1)[0]}@mail.example.org", f"10.{rng.randint(0, 255)}.3.77", number(True), number(False), f"{rng.randint(10, 99)} 500 000"))
+    model = personal_data.fit(documents(spark, texts))
+    hidden = ["(212) 555-0147", "212-555-0147", "212.555.0147", "ann [at] mail [dot] org", "ann(at)mail.org", "10 . 1 . 2 . 3", "4539.1488.0343.6467"]
+    kept = [number(False), "12 500 000", "1998 1999 2000", "4539.1488.0343.6468", "10 . 1 . 2 . 300", "3 @ 5.99"]
+    masked = [r.text for r in personal_data.redact(documents(spark, [f"so {t} it is" for t in hidden + kept] + ["at ann [at] mail [dot] org. Then"]), model).orderBy("doc_id").collect()]
+    assert masked[: len(hidden)] == [f"so <{k}> it is" for k in ["phone"] * 3 + ["email"] * 2 + ["ip", "card"]]
+    assert masked[len(hidden): -1] == [f"so {t} it is" for t in kept]
+    assert masked[-1] == "at <email>. Then"
