@@ -37,7 +37,7 @@ CONTENT = 0.9
 SENT_NODES = 20_000
 
 PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose inside is no text of the page.
 HIDDEN = {"script", "style", "head", "noscript", "template", "iframe", "svg", "select", "textarea", "button", "object", "canvas", "title"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
@@ -50,18 +50,48 @@ BLOCKS = {
 # An open element of the second kind ends where one of the first kind begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
-MAIN_TAGS = {"article", "main"}
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|footer|header|masthead|side-?bar|aside|cookies?|consent|notice|"
-    r"comments?|replies|disqus|share|social|related|newsletter|subscribe|popup|modal|login|search|contentinfo|navigation|complementary|widget)(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+FRAME_WORDS = re.compile(
+    r"ads?|advert.*|sponsor.*|promo.*|nav.*|menu.*|breadcrumbs?|footer|sidebar|aside|cookies?|consent|notice|comments?|replies|disqus|share|"
+    r"social|related|newsletter|subscribe|popup|modal|login|search|contentinfo|complementary|widget")
+# These name the frame of a page, but within an article its title.
+HEADER_WORDS = {"header", "masthead", "banner"}
+ARTICLE_WORDS = {"post", "posts", "entry", "article", "articles", "story", "stories"}
+# Words that leave the meaning of a name as it is: site-footer is a footer, but with-sidebar is no sidebar.
+PLAIN_WORDS = ARTICLE_WORDS | set(
+    "site page global main top bottom left right primary secondary mobile desktop inner outer wrap wrapper container box block area section "
+    "list item items link links button buttons bar form group slot unit title".split())
+# Role of an article that stands inside a menu, sidebar or the like.
+DOUBTFUL = 0.25
+
+
+def _names_frame(names: str, in_article: bool) -> bool:
+    """Whether one of the names says as a whole that an element belongs to the frame."""
+    for name in names.lower().replace("side-bar", "sidebar").split():
+        words = [w for w in re.split("[_-]+", name) if w]
+        frame = {w for w in words if FRAME_WORDS.fullmatch(w)}
+        header = HEADER_WORDS.intersection(words)
+        if all(w in frame or w in header or w in PLAIN_WORDS or w.isdigit() for w in words) and (
+                frame or header and not in_article and not ARTICLE_WORDS.intersection(words)):
+            return True
+    return False
 
 
 @lru_cache(maxsize=20_000)
 def _role(tag: str, names: str, parent: float) -> float:
-    """1 inside an article, 0 inside a menu, footer, advert or the like, and 0.5 where nothing is said."""
-    if parent == 0 or tag in FRAME_TAGS or FRAME_NAMES.search(names) or tag == "header" and parent < 1:
-        return 0.0
-    return 1.0 if tag in MAIN_TAGS else parent
+    """1 inside an article, 0 inside a menu, footer, advert or the like, and 0.5 where nothing is said.
+
+    A page has one main element, which counts wherever it stands.  Articles inside a frame can be the article in an
+    oddly named wrapper, or comments and teasers; they are `DOUBTFUL`.
+    """
+    if tag in ("html", "body"):
+        return parent
+    if tag == "main":
+        return 1.0
+    in_article = parent in (1, DOUBTFUL)
+    if parent == 0 or tag in FRAME_TAGS or _names_frame(names, in_article) or tag == "header" and not in_article:
+        return DOUBTFUL if tag == "article" and not in_article else 0.0
+    return 1.0 if tag == "article" and parent != DOUBTFUL else parent
 
 
 def page_blocks(html: str) -> Iterator[tuple[int, int, str, float, str]]:
@@ -106,9 +136,12 @@ def page_blocks(html: str) -> Iterator[tuple[int, int, str, float, str]]:
                 stack.pop()
             if tag in VOID:
                 continue
-            names = " ".join("".join(found) for found in NAMED.findall(piece[3])) if "=" in piece[3] else ""
+            named = NAMED.findall(piece[3]) if "=" in piece[3] else []
+            names = " ".join("".join(found[1:]) for found in named)
+            # The id of a heading is a link target made from its text.
+            telling = " ".join("".join(found[1:]) for found in named if found[0].lower() != "id") if tag in HEADINGS else names
             _, place, role = stack[-1]
-            stack.append((tag, crc32(f"{tag} {names}".encode("utf-8", "replace"), place), _role(tag, names, role)))
+            stack.append((tag, crc32(f"{tag} {names}".encode("utf-8", "replace"), place), _role(tag, telling, role)))
     yield from block()
 
 
@@ -149,16 +182,22 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     return low.groupBy("host").agg(F.collect_set("node").alias("frame"))
 
 
+def _article(html: str, low: set[int]) -> str:
+    """Text of the blocks that belong to the article; `low` are the unimportant nodes of the host."""
+    blocks = list(page_blocks(html))
+    text = "\n".join(t for place, _, _, role, t in blocks if role == 1 or role == 0.5 and place not in low)
+    if any(role == 1 for _, _, _, role, _ in blocks):
+        return text
+    # No article stands outside the frame: one inside it is the page's own if it says more than all else.
+    return max(text, "\n".join(t for _, _, _, role, t in blocks if role == DOUBTFUL), key=len)
+
+
 def main_text(html: Column, frame: Column) -> Column:
     """Text of the article in a page: one line per block, empty if there is none or the page is null."""
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, frames: pa.Array) -> pa.Array:
-        found = []
-        for page, low in zip(strings(pages), frames.to_pylist()):
-            low = set(low or ())
-            found.append("\n".join(t for place, _, _, role, t in page_blocks(page) if role == 1 or role and place not in low))
-        return pa.array(found, pa.string())
+        return pa.array([_article(page, set(low or ())) for page, low in zip(strings(pages), frames.to_pylist())], pa.string())
 
     return text(html, frame)
 

@@ -102,6 +102,23 @@ def test_main_text_of_pages(spark):
     assert (got[20], got[22]) == ("", "Bare <text")
 
 
+def test_main_text_in_layouts_with_telling_names(spark):
+    small_batches(spark)
+    layouts = [
+        "<body class='home has-sidebar'><article><p>Story</p></article></body>",
+        "<div class='content-with-sidebar'><article><p>Story</p></article><div class='site-footer'>Frame</div></div>",
+        "<div class='sidebar'><article><p>Story</p></article></div><p>Top</p>",
+        "<form id='search'><main><p>Story</p></main></form>",
+        "<article><div class='post-header'><h1>Story</h1></div><div class='post-comments'>Frame</div></article>",
+        "<div class='post'><div class='entry-header'><h1>Story</h1></div></div><div class='main-nav'>Frame</div>",
+        "<article><p>Story</p></article><div id='comments'><article>Frame, longer than the story</article></div>",
+    ]
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(layouts)]
+    rows.append((len(rows), "http://x.example/", "<article><h2 id='related-work'>Related work</h2><p>One</p><h2 id='search'>Search</h2><p>Two</p></article>"))
+    got = [r.text for r in pages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    assert got == ["Story"] * len(layouts) + ["Related work\nOne\nSearch\nTwo"]
+
+
 def plain_targets(sizes, weights=(1, 2, 3)):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
