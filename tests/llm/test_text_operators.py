@@ -234,6 +234,23 @@ def test_neighbours_have_the_recall_they_promise(spark):
     assert nearest_neighbours(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_copies_of_one_vector_do_not_hide_other_neighbours(spark):
+    rng = np.random.default_rng(10)
+    vectors = (np.repeat(rng.normal(size=(150, 16)), 20, axis=0) + rng.normal(size=(3000, 16)) * 0.3).astype(np.float32)
+    vectors[::3] = np.float32(0.01)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = defaultdict(list)
+    for r in nearest_neighbours(df, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    hits = 0
+    for query in range(0, 3000, 10):
+        distances = np.sqrt(((vectors.astype(float) - vectors[query].astype(float)) ** 2).sum(axis=1))
+        best = [i for i in np.lexsort((np.arange(3000), distances)).tolist() if i != query][:10]
+        assert len(found[query]) == 10 and (query % 3 or found[query] == best)
+        hits += len(set(found[query]) & set(best))
+    assert hits / 3000 >= 0.95
+
+
 def test_personal_data_spans_and_masks(spark):
     texts = ODD_TEXTS + [
         "write to ann.b+c@mail.example.org, or a@b.cc@d.ee!", "x@y @z.com a@b", "host 10.0.0.256 and 192.168.1.77.5 or 1.2.3",
