@@ -10,7 +10,7 @@ the tags, classes and ids on the way to it.  Two measures tell how much a node o
   different sequences holds articles.  This is the entropy of the sequences over the pages.
 
 Menus and adverts can change from page to page and look important by entropy alone, and articles that a site
-repeats look unimportant.  Where a page names the role of an element (nav, footer, article, class="ad", ...), the
+repeats on different pages look unimportant.  Where a page names the role of an element (nav, footer, article, class="ad", ...), the
 name therefore decides, and the measures decide about all other nodes: branches of an importance below one half
 are removed from each page.
 """
@@ -166,9 +166,14 @@ def host_of(url: Column) -> Column:
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """(host, frame): nodes of each host's style tree that are unimportant unless their role is named."""
-    seen = pages.select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).mapInArrow(
-        _nodes, "host string, node long, parent long, text long, children long")
+    """(host, frame): nodes of each host's style tree that are unimportant unless their role is named.
+
+    Copies of a page count once: that an article was stored twice does not make it layout.
+    """
+    html = F.coalesce("html", F.lit(""))
+    stored = pages.select(host_of(F.col("url")).alias("host"), html.alias("html"), F.xxhash64(html).alias("digest"), F.length(html).alias("length"))
+    seen = saved(stored.dropDuplicates(["host", "digest", "length"]).select("host", "html").mapInArrow(
+        _nodes, "host string, node long, parent long, text long, children long"))
     node = ["host", "node", "parent"]
     texts = seen.groupBy(*node, "text").agg(F.count("*").alias("n"))
     content = texts.groupBy(*node).agg(F.max("n").alias("most"), F.sum("n").alias("texts"), F.avg(F.log("n")).alias("entropy"))

@@ -119,6 +119,14 @@ def test_main_text_in_layouts_with_telling_names(spark):
     assert got == ["Story"] * len(layouts) + ["Related work\nOne\nSearch\nTwo"]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    small_batches(spark)
+    page = "<div><p>Story of the day</p><p>More of it</p></div>"
+    rows = [(i, f"http://{'a' if i < 2 else 'b'}.example/{i}", page) for i in range(40)]
+    got = pages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["Story of the day\nMore of it"] * 40
+
+
 def plain_targets(sizes, weights=(1, 2, 3)):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
