@@ -41,11 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mixed corpus."""
+    """Token ids of every document of the mixed corpus, and the text decoded from them."""
     small_batches(spark)
-    ids = tokens.encode(F.col("text"), os.environ["TOKENIZER_DIR"])
+    vocabulary = os.environ["TOKENIZER_DIR"]
+    ids = tokens.encode(F.col("text"), vocabulary)
     encoded = tokens.gather_similar(docs).select("doc_id", "lang", "source", ids.alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).withColumn("text", tokens.decode(F.col("ids"), vocabulary))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadence.llm import mixture, pages, personal_data, quality, text_model, tokens, toxicity
 from cadence.llm.common import small_batches
 from cadence.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -61,6 +62,12 @@ def test_tokens_agree_with_encoding_whole_texts(spark):
         assert row.back == text
 
 
+def test_encoded_corpus_decodes_to_its_texts(spark):
+    docs = documents(spark, ODD_TEXTS).withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
