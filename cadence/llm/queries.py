@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import mixture, pages, personal_data, quality, token_totals, tokens, toxicity
+from cadence.llm import merge_replay, mixture, pages, personal_data, quality, token_totals, tokens, toxicity
 from cadence.llm.common import read_table, remainder, saved, small_batches
 from cadence.llm.near_duplicates import near_duplicates
 from cadence.llm.neighbours import nearest_neighbours
+from cadence.llm.phrases import collocations
 from cadence.llm.text_model import text_scores
 from cadence.session import new_run_dir
 
@@ -100,3 +101,20 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     table = new_run_dir(spark, "token-totals")
     token_totals.commit(token_totals.signed_changes(counted), table, "all documents")
     return token_totals.totals(spark, table)
+
+
+def replayed_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document in the vocabulary for many languages, and digests of its token ids and of
+    the bytes decoded from them."""
+    small_batches(spark)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = read_table(spark, folder, "documents").select("doc_id", merge_replay.encode(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.withColumn("decoded", merge_replay.decode(F.col("ids"), ranks))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words stand together most often beyond chance."""
+    return collocations(read_table(spark, folder, "documents"))
