@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from cadence.llm.common import strings
 
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Words, tokens and pairs that a worker remembers before it starts anew.
-MOST_WORDS, MOST_TOKENS, MOST_PAIRS = 800_000, 10_000_000, 1_000_000
+# Words and tokens that a worker remembers before it starts anew.
+MOST_WORDS, MOST_TOKENS = 800_000, 10_000_000
+# A pair of tokens is one number: the first token above this many bits, the second below.
+PAIR_BITS = 24
 NO_MERGE = -1
 
 
@@ -39,7 +41,11 @@ class MergeReplay:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.bytes_of = {rank: token for token, rank in self.ranks.items()}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
-        self.pairs: dict[tuple[int, int], int] = {}
+        # All pairs of tokens that merge, and the token they merge into, which is also the rank of that merge.
+        self.merges = {
+            self.ranks[token[:cut]] << PAIR_BITS | self.ranks[token[cut:]]: rank
+            for token, rank in self.ranks.items() for cut in range(1, len(token))
+            if token[:cut] in self.ranks and token[cut:] in self.ranks}
         self.forget()
 
     def forget(self) -> None:
@@ -47,15 +53,6 @@ class MergeReplay:
         self.tokens = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
-    def joined(self, left: int, right: int) -> int:
-        """The token that two neighbours merge into, which is also the rank of that merge."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) >= MOST_PAIRS:
-                self.pairs.clear()
-            found = self.pairs[left, right] = self.ranks.get(self.bytes_of[left] + self.bytes_of[right], NO_MERGE)
-        return found
-
     def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all words in a row, and how many each word has.  No word is empty."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -68,8 +65,8 @@ class MergeReplay:
         # The merge of every symbol with the one after it, and the index from merges to positions.
         pair = np.full(count, NO_MERGE, np.int64)
         inner = np.flatnonzero(after < count)
-        codes, place = np.unique(symbols[inner] << 32 | symbols[inner + 1], return_inverse=True)
-        pair[inner] = np.array([self.joined(int(c) >> 32, int(c) & 0xFFFFFFFF) for c in codes], np.int64)[place]
+        codes, place = np.unique(symbols[inner] << PAIR_BITS | symbols[inner + 1], return_inverse=True)
+        pair[inner] = np.array([self.merges.get(code, NO_MERGE) for code in codes.tolist()], np.int64)[place]
         merging = inner[pair[inner] != NO_MERGE]
         merging = merging[np.argsort(pair[merging], kind="stable")]
         ranks, first = np.unique(pair[merging], return_index=True)
@@ -78,7 +75,7 @@ class MergeReplay:
         heapq.heapify(waiting)
 
         symbols, after, before, pair = symbols.tolist(), after.tolist(), before.tolist(), pair.tolist()
-        pairs, joined = self.pairs, self.joined
+        merge_of, places_of = self.merges.get, index.get
         while waiting:
             rank = heapq.heappop(waiting)
             positions = sorted(index.pop(rank))
@@ -87,28 +84,35 @@ class MergeReplay:
                     continue  # an earlier merge took one of the two symbols
                 right = after[position]
                 end = after[position] = after[right]
-                symbols[position], symbols[right], pair[right], pair[position] = rank, -1, NO_MERGE, NO_MERGE
-                touched = []
+                symbols[position], symbols[right], pair[right] = rank, -1, NO_MERGE
+                earliest = rank
                 if end < count:
                     before[end] = position
-                    touched.append((position, rank, symbols[end]))
+                    merge = pair[position] = merge_of(rank << PAIR_BITS | symbols[end], NO_MERGE)
+                    if merge != NO_MERGE:
+                        known = places_of(merge)
+                        if known is None:
+                            index[merge] = [position]
+                            heapq.heappush(waiting, merge)
+                        else:
+                            known.append(position)
+                        if merge < earliest:
+                            earliest = merge
+                else:
+                    pair[position] = NO_MERGE
                 left = before[position]
                 if left >= 0:
-                    touched.append((left, symbols[left], rank))
-                earlier = False
-                for place, one, two in touched:
-                    merge = pairs.get((one, two))
-                    if merge is None:
-                        merge = joined(one, two)
-                    pair[place] = merge
+                    merge = pair[left] = merge_of(symbols[left] << PAIR_BITS | rank, NO_MERGE)
                     if merge != NO_MERGE:
-                        if merge in index:
-                            index[merge].append(place)
-                        else:
-                            index[merge] = [place]
+                        known = places_of(merge)
+                        if known is None:
+                            index[merge] = [left]
                             heapq.heappush(waiting, merge)
-                        earlier = earlier or merge < rank
-                if earlier:
+                        else:
+                            known.append(left)
+                        if merge < earliest:
+                            earliest = merge
+                if earliest < rank:
                     # The new pair comes first in its word, so the rest of this merge waits for it.
                     index[rank] = positions[done + 1:]
                     heapq.heappush(waiting, rank)
