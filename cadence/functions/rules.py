@@ -23,16 +23,26 @@ def map_literal(mapping: Mapping) -> Column:
 AFTER_JSON = "after the value"
 
 
-def parse_json(text: Column) -> Column:
-    """A text as VARIANT, or NULL unless the whole text is one JSON value.
+def json_items(text: Column) -> Column:
+    """The text parsed as the first item of an array that ends with a marker: see `whole_json`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{AFTER_JSON}"]')))
+
+
+def whole_json(items: Column) -> Column:
+    """The VARIANT of a text parsed by `json_items`, or NULL unless the whole text is one JSON value.
 
-    The parser stops after the first value and ignores what follows.  Here the text is parsed as the first
-    item of an array, so a text that ends early or goes on is invalid.  Of repeated keys the last one counts.
+    The parser stops after the first value and ignores what follows.  As the first item of an array, a text that ends
+    early or goes on is invalid.  Of repeated keys the last one counts.  The items are used twice, so scans keep them
+    in a column of their own and parse each text once.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{AFTER_JSON}"]')))
     return F.when(F.try_variant_get(items, "$[1]", "string") == AFTER_JSON, F.try_variant_get(items, "$[0]", "variant"))
 
 
+def parse_json(text: Column) -> Column:
+    """A text as VARIANT, or NULL unless the whole text is one JSON value."""
+    return whole_json(json_items(text))
+
+
 def blank_to_null(c: Column) -> Column:
     """An empty string counts as absent."""
     return F.when(c != F.lit(""), c)

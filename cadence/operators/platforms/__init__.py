@@ -1,9 +1,10 @@
 """Platform normalisers and their registry.
 
 A platform contributes activity records (and optionally sleep, HRV and body rows) through a
-function from its landed records to the common shape.  ``union_platforms`` merges every registered
-platform, so a platform added with ``register_platform`` reaches every table and query without any
-other change.
+function from its landed records to the common shape.  A platform added to the registry reaches every table and query
+without any other change: the registry says where its records lie, which of them have an id, and what they become.
+
+Every function takes either a landing table or the result of its parse (`parsed_landing`).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cadence import schemas
 from cadence.operators.platforms import garmin, google_fit, strava, suunto
 from cadence.plans.defaults import AS_OF
-from cadence.sources.landing import payload_records, register_record_location, with_id_check
+from cadence.sources.landing import ID_RULES, LANDING_META, RECORD_LOCATIONS, Rules, is_parsed, parsed_landing
 
 # Columns of a normalised activity version before the sync window drops its helper column.
 ACTIVITY_VERSION_COLUMNS = schemas.ACTIVITY_RECORD_COLUMNS + ["start_instant"]
@@ -48,7 +49,9 @@ class Platform:
     normalise: Callable[[DataFrame, object], DataFrame]
     window_by_day: bool = False
     # Where the records sit in each dataset's responses, for datasets the landing reader does not know.
-    locations: dict[str, Callable] | None = None
+    locations: dict[str, Callable] = field(default_factory=dict)
+    # Whether a record of a dataset has what identifies it; one without is rejected.
+    id_rules: dict[str, Callable] = field(default_factory=dict)
     # What it delivers besides activities, by table: ``sleep``, ``hrv``, ``body_metrics``.
     daily: dict[str, DailyKind] = field(default_factory=dict)
 
@@ -74,22 +77,38 @@ def with_platform(platform: Platform, registry: dict[str, Platform] | None = Non
 
 def register_platform(platform: Platform) -> None:
     """Add a platform to the default registry used by every job of this process."""
-    for dataset, location in (platform.locations or {}).items():
-        register_record_location(platform.name, dataset, location)
     PLATFORMS[platform.name] = platform
 
 
-def records_of(landing: DataFrame, platform: str, datasets, locations: dict[str, Callable] | None = None) -> DataFrame:
-    """Usable records of one platform's datasets, activity records without an id removed."""
-    extra = {(platform, d): f for d, f in (locations or {}).items()}
-    recs = with_id_check(payload_records(landing, [(platform, d) for d in datasets], extra))
-    return recs.where(F.col("id_ok")).drop("id_ok")
+def record_locations(registry: dict[str, Platform] | None = None) -> Rules:
+    """Where the records of every registered dataset lie in its responses."""
+    own = (PLATFORMS if registry is None else registry).values()
+    return RECORD_LOCATIONS | {(p.name, dataset): location for p in own for dataset, location in p.locations.items()}
+
+
+def id_rules(registry: dict[str, Platform] | None = None) -> Rules:
+    """How the records of every registered dataset show that they have an id."""
+    own = (PLATFORMS if registry is None else registry).values()
+    return ID_RULES | {(p.name, dataset): rule for p in own for dataset, rule in p.id_rules.items()}
+
+
+def parse(landing: DataFrame, registry: dict[str, Platform] | None = None, only=None) -> DataFrame:
+    """`parsed_landing` with the rules of all registered platforms."""
+    return parsed_landing(landing, only, record_locations(registry), id_rules(registry))
+
+
+def records_of(landing: DataFrame, platform: str, datasets, registry: dict[str, Platform] | None = None) -> DataFrame:
+    """Usable records of one platform's datasets, those without an id left out."""
+    if is_parsed(landing):
+        rows = landing.where((F.col("platform") == platform) & F.col("dataset").isin(*datasets))
+    else:
+        rows = parse(landing, registry, [(platform, d) for d in datasets])
+    return rows.where("pos is not null and reason is null").select(*LANDING_META, "pos", "rec")
 
 
 def platform_activities(landing: DataFrame, name: str, as_of=AS_OF, registry: dict[str, Platform] | None = None) -> DataFrame:
     p = (PLATFORMS if registry is None else registry)[name]
-    recs = records_of(landing, p.name, p.datasets, p.locations)
-    return p.normalise(recs, as_of).select(*ACTIVITY_VERSION_COLUMNS)
+    return p.normalise(records_of(landing, p.name, p.datasets, registry), as_of).select(*ACTIVITY_VERSION_COLUMNS)
 
 
 def activity_versions(landing: DataFrame, as_of=AS_OF, platforms=None,
@@ -97,12 +116,7 @@ def activity_versions(landing: DataFrame, as_of=AS_OF, platforms=None,
     """Every platform's activity versions in one table, with the helper ``start_instant``."""
     registry = PLATFORMS if registry is None else registry
     names = list(registry) if platforms is None else [p for p in platforms if p in registry]
-    parts = [platform_activities(landing, n, as_of, registry) for n in names]
-    if not parts:
-        return payload_records(landing, []).select(
-            *[F.lit(None).alias(c) for c in ACTIVITY_VERSION_COLUMNS]
-        ).where(F.lit(False))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [platform_activities(landing, n, as_of, registry) for n in names])
 
 
 def union_platforms(landing: DataFrame, as_of=AS_OF, registry: dict[str, Platform] | None = None) -> DataFrame:
@@ -125,11 +139,11 @@ def _wanted(platforms, name: str) -> bool:
     return platforms is None or name in platforms
 
 
-def _registered(landing: DataFrame, kind: str, columns: list[str], platforms) -> list[DataFrame]:
+def _registered(landing: DataFrame, kind: str, columns: list[str], platforms, registry) -> list[DataFrame]:
     """The rows of one table that registered platforms deliver through ``Platform.daily``."""
     return [
-        p.daily[kind].normalise(records_of(landing, name, p.daily[kind].datasets, p.locations)).select(*columns)
-        for name, p in PLATFORMS.items() if kind in p.daily and _wanted(platforms, name)
+        p.daily[kind].normalise(records_of(landing, name, p.daily[kind].datasets, registry)).select(*columns)
+        for name, p in (PLATFORMS if registry is None else registry).items() if kind in p.daily and _wanted(platforms, name)
     ]
 
 
@@ -137,9 +151,9 @@ def _empty(landing: DataFrame, columns: list[str], like: DataFrame) -> DataFrame
     return like.where(F.lit(False)).select(*columns)
 
 
-def sleep_versions(landing: DataFrame, platforms=None) -> DataFrame:
+def sleep_versions(landing: DataFrame, platforms=None, registry: dict[str, Platform] | None = None) -> DataFrame:
     """Garmin nights, Google Fit sleep sessions and other platforms' nights as sleep row versions."""
-    parts = _registered(landing, "sleep", SLEEP_VERSION_COLUMNS, platforms)
+    parts = _registered(landing, "sleep", SLEEP_VERSION_COLUMNS, platforms, registry)
     if _wanted(platforms, "garmin"):
         parts.append(garmin.sleep(records_of(landing, "garmin", ["sleep"])).select(*SLEEP_VERSION_COLUMNS))
     if _wanted(platforms, "google_fit"):
@@ -152,17 +166,17 @@ def sleep_versions(landing: DataFrame, platforms=None) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def hrv_versions(landing: DataFrame, platforms=None) -> DataFrame:
+def hrv_versions(landing: DataFrame, platforms=None, registry: dict[str, Platform] | None = None) -> DataFrame:
     """Garmin HRV days combined with same-fetch body-battery levels."""
     df = garmin.hrv(records_of(landing, "garmin", ["hrv"]), records_of(landing, "garmin", ["body_battery"]))
     df = df.select(*HRV_VERSION_COLUMNS)
     own = df if _wanted(platforms, "garmin") else df.where(F.lit(False))
-    return reduce(DataFrame.unionByName, _registered(landing, "hrv", HRV_VERSION_COLUMNS, platforms), own)
+    return reduce(DataFrame.unionByName, _registered(landing, "hrv", HRV_VERSION_COLUMNS, platforms, registry), own)
 
 
-def body_versions(landing: DataFrame, platforms=None) -> DataFrame:
+def body_versions(landing: DataFrame, platforms=None, registry: dict[str, Platform] | None = None) -> DataFrame:
     """Garmin weigh-ins with stress, Google Fit weight points and other platforms' rows, as body row versions."""
-    parts = _registered(landing, "body_metrics", BODY_VERSION_COLUMNS, platforms)
+    parts = _registered(landing, "body_metrics", BODY_VERSION_COLUMNS, platforms, registry)
     if _wanted(platforms, "garmin"):
         parts.append(
             garmin.body_metrics(records_of(landing, "garmin", ["weight"]), records_of(landing, "garmin", ["stress"]))

@@ -420,9 +420,8 @@ def sync_summary_job(spark, root):
     from cadence.plans.sync import run_sync, sync_summary
 
     wh = _warehouse(spark, root, "sync-summary")
-    landing = _landing(spark, root)
-    run_sync(wh, landing, "all")
-    return sync_summary(wh, landing, "all")
+    run_sync(wh, _landing(spark, root), "all", batch="summarised")
+    return sync_summary(wh, "summarised")
 
 
 # -- streams -------------------------------------------------------------------------------------

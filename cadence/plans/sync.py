@@ -3,7 +3,8 @@
 A warehouse folder holds the stored tables (month-partitioned, with record versions), the
 deduplicated activities, the rejects and the run log.  A sync run over a landing batch:
 
-1. quarantines unusable responses and id-less records (``rejects``);
+1. parses the batch once and stores its records by platform and dataset (``records``), which all later steps read,
+   and quarantines unusable responses and records without an id (``rejects``);
 2. normalises every platform's records and keeps those inside the sync window;
 3. merges them into the four fact tables, last version winning, rewriting only touched months;
 4. re-runs the cross-platform dedup on the touched months of the activities;
@@ -18,24 +19,25 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.functions.rules import instant_to_utc_wall, parse_json
+from cadence.functions.rules import instant_to_utc_wall
 from cadence.operators import dedup, upsert
 from cadence.operators import platforms as pf
 from cadence.operators.window import activities_in_window, days_in_window, resolve_window
 from cadence.plans.defaults import AS_OF
 from cadence.session import join_path
-from cadence.sources.landing import landing_rejects
+from cadence.sources.landing import PARSED_COLUMNS, PARSED_DDL, is_parsed, parsed_landing, rejected
 
 A = "athlete_id"
 REJECTS_DDL = (
     "athlete_id BIGINT, platform STRING, dataset STRING, request_date DATE, fetched_at TIMESTAMP, seq BIGINT, "
     "pos INT, reason STRING, error STRING, batch STRING"
 )
-REFRESH_DDL = "batch STRING, month STRING, done BOOLEAN"
+REFRESH_DDL = "note STRING, month STRING, done BOOLEAN"
+OFFERED_DDL = "athlete_id BIGINT, platform STRING, kind STRING, records BIGINT, batch STRING"
 KINDS = ("activities", "sleep", "hrv", "body_metrics")
 # The kinds each platform delivers.
 DELIVERS = {
@@ -55,15 +57,15 @@ FAILING_KINDS = {
 }
 
 
-def delivered_kinds() -> dict[str, tuple[str, ...]]:
+def delivered_kinds(registry: dict[str, pf.Platform] | None = None) -> dict[str, tuple[str, ...]]:
     """The kinds of records that each registered platform delivers."""
-    return {name: DELIVERS.get(name, ("activities", *p.daily)) for name, p in pf.PLATFORMS.items()}
+    return {name: DELIVERS.get(name, ("activities", *p.daily)) for name, p in (pf.PLATFORMS if registry is None else registry).items()}
 
 
-def failing_kinds() -> dict[tuple[str, str], tuple[str, ...]]:
+def failing_kinds(registry: dict[str, pf.Platform] | None = None) -> dict[tuple[str, str], tuple[str, ...]]:
     """The kinds that fail with each dataset, also for platforms registered later."""
     added = {}
-    for name, p in pf.PLATFORMS.items():
+    for name, p in (pf.PLATFORMS if registry is None else registry).items():
         if name not in DELIVERS:
             for kind, datasets in [("activities", p.datasets), *((k, d.datasets) for k, d in p.daily.items())]:
                 for dataset in datasets:
@@ -71,40 +73,35 @@ def failing_kinds() -> dict[tuple[str, str], tuple[str, ...]]:
     return FAILING_KINDS | added
 
 
-def sync_error_report(landing: DataFrame) -> DataFrame:
-    """Status and message per athlete and platform, failures isolated by kind.
+def _by_name(mapping: dict, *columns: str) -> Column:
+    """The list of kinds that a mapping gives for the values of one or two columns."""
+    found = F.when(F.lit(False), F.array().cast("array<string>"))
+    for key, kinds in mapping.items():
+        values = key if isinstance(key, tuple) else (key,)
+        found = found.when(reduce(Column.__and__, [F.col(c) == v for c, v in zip(columns, values)]), F.array(*map(F.lit, kinds)))
+    return found
+
+
+def sync_error_report(landing: DataFrame, registry: dict[str, pf.Platform] | None = None) -> DataFrame:
+    """Status and message per athlete and platform, failures isolated by kind, from a landing table or its parse.
 
     A failed login wins and is reported alone; otherwise each failing kind contributes
     ``kind: message`` (its earliest failure), joined with ``; `` in the order activities, sleep,
     hrv, body_metrics.
     """
+    rows = landing if is_parsed(landing) else parsed_landing(landing, locations={})
     order = F.struct("fetched_at", "seq")
     present = landing.select(A, "platform").distinct()
-    auth = landing.where(F.col("dataset") == F.lit("auth")).groupBy(A, "platform").agg(
-        F.min_by("error", order).alias("auth_error")
-    )
-    failed = F.col("error").isNotNull() | parse_json(F.col("payload")).isNull()
-    kinds = None
-    for (platform, dataset), ks in failing_kinds().items():
-        case = (F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset))
-        arr = F.array(*[F.lit(k) for k in ks])
-        kinds = F.when(case, arr) if kinds is None else kinds.when(case, arr)
+    auth = rows.where("reason = 'auth_failed'").groupBy(A, "platform").agg(F.min_by("error", order).alias("auth_error"))
     message = F.coalesce(F.col("error"), F.lit("invalid JSON"))
     per_kind = (
-        landing.where(failed & (F.col("dataset") != F.lit("auth")))
-        .select(A, "platform", F.explode(kinds).alias("kind"), message.alias("message"), "fetched_at", "seq")
+        rows.where("reason in ('fetch_error', 'bad_json')")
+        .select(A, "platform", F.explode(_by_name(failing_kinds(registry), "platform", "dataset")).alias("kind"), message.alias("message"), "fetched_at", "seq")
         .groupBy(A, "platform", "kind").agg(F.min_by("message", order).alias("message"))
     )
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
-    parts = per_kind.groupBy(A, "platform").agg(
-        F.array_join(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct(rank.alias("r"), F.concat_ws(": ", "kind", "message").alias("m")))),
-                lambda x: x["m"],
-            ),
-            "; ",
-        ).alias("kind_errors")
-    )
+    listed = F.sort_array(F.collect_list(F.struct(rank.alias("r"), F.concat_ws(": ", "kind", "message").alias("m"))))
+    parts = per_kind.groupBy(A, "platform").agg(F.array_join(F.transform(listed, lambda x: x["m"]), "; ").alias("kind_errors"))
     j = present.join(auth, [A, "platform"], "left").join(parts, [A, "platform"], "left")
     msg = F.coalesce(F.col("auth_error"), F.col("kind_errors"))
     return j.select(A, "platform", F.when(msg.isNotNull(), F.lit("error")).otherwise(F.lit("ok")).alias("status"),
@@ -151,27 +148,33 @@ class Warehouse:
         _run_concurrently(tasks)
         return self
 
-    def _append_log(self, rows: DataFrame, batch: str) -> None:
-        rows.select(*schemas.columns("sync_log")).withColumn("batch", F.lit(batch)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(self.path("sync_log"))
+    def records(self, batch: str) -> DataFrame:
+        """The parse of a batch's responses: see `parsed_landing`."""
+        return self._of_batch("records", PARSED_DDL, batch).select(*PARSED_COLUMNS)
 
-    def _write_rejects(self, rows: DataFrame, batch: str) -> None:
+    def _of_batch(self, name: str, ddl: str, batch: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(self.path(name)).where(F.col("batch") == batch)
+
+    def _write_batch(self, rows: DataFrame, name: str, batch: str, *by: str) -> None:
+        """Rows of one batch; those of an earlier run of the same batch are replaced."""
         rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(self.path("rejects"))
+        ).partitionBy("batch", *by).parquet(self.path(name))
+
+    def _append_log(self, rows: DataFrame, batch: str) -> None:
+        self._write_batch(rows.select(*schemas.columns("sync_log")), "sync_log", batch)
 
-    def note_refresh(self, batch: str, months: list[str], done: bool) -> None:
+    def note_refresh(self, note: str, months: list[str], done: bool) -> None:
         """Write down that months of the dedup view must be refreshed, or that they were."""
-        rows = self.spark.createDataFrame([(batch, m, done) for m in months], REFRESH_DDL)
+        rows = self.spark.createDataFrame([(note, m, done) for m in months], REFRESH_DDL)
         rows.coalesce(1).write.mode("append").parquet(self.path("dedup_refresh"))
 
     def open_refreshes(self) -> list[tuple[str, str]]:
-        """(batch, month) still to refresh, also those that an interrupted run left."""
+        """(note, month) still to refresh, also those that an interrupted run left."""
         if not upsert.complete(self.spark, self.path("dedup_refresh")):
             return []
         noted = self.spark.read.schema(REFRESH_DDL).parquet(self.path("dedup_refresh"))
-        return [(r[0], r[1]) for r in noted.groupBy("batch", "month").agg(F.max("done").alias("done")).where("not done").collect()]
+        return [(r[0], r[1]) for r in noted.groupBy("note", "month").agg(F.max("done").alias("done")).where("not done").collect()]
 
     def refresh_dedup(self, months: list[str]) -> None:
         """Recompute the dedup view of the given months; pairs never cross a day."""
@@ -184,26 +187,31 @@ class Warehouse:
         upsert.write_months(self.spark, upsert.with_month(kept), self.path("activities_deduped"), emptied)
 
 
-def _platforms(platform: str | None) -> list[str]:
+def _platforms(platform: str | None, registry: dict[str, pf.Platform]) -> list[str]:
     if platform is None or platform in ("all", ""):
-        return list(pf.PLATFORMS)
-    if platform not in pf.PLATFORMS:
-        raise ValueError(f"unknown platform {platform!r}; expected one of {sorted(pf.PLATFORMS)} or 'all'")
+        return list(registry)
+    if platform not in registry:
+        raise ValueError(f"unknown platform {platform!r}; expected one of {sorted(registry)} or 'all'")
     return [platform]
 
 
-def windowed_versions(landing: DataFrame, platforms: list[str], start, end, as_of) -> dict[str, DataFrame]:
-    """Each kind's record versions from the batch that fall inside the window."""
-    day_platforms = [p.name for p in pf.PLATFORMS.values() if p.window_by_day]
-    acts = activities_in_window(pf.activity_versions(landing, as_of, platforms), start, end, day_platforms)
+def all_versions(landing: DataFrame, platforms: list[str], as_of=AS_OF, registry: dict[str, pf.Platform] | None = None) -> dict[str, DataFrame]:
+    """Each kind's record versions."""
     return {
-        "activities": acts.select(*pf.ACTIVITY_VERSION_COLUMNS).drop("start_instant"),
-        "sleep": days_in_window(pf.sleep_versions(landing, platforms), start, end),
-        "hrv": days_in_window(pf.hrv_versions(landing, platforms), start, end),
-        "body_metrics": days_in_window(pf.body_versions(landing, platforms), start, end),
+        "activities": pf.activity_versions(landing, as_of, platforms, registry),
+        "sleep": pf.sleep_versions(landing, platforms, registry),
+        "hrv": pf.hrv_versions(landing, platforms, registry),
+        "body_metrics": pf.body_versions(landing, platforms, registry),
     }
 
 
+def in_window(versions: dict[str, DataFrame], start, end, registry: dict[str, pf.Platform] | None = None) -> dict[str, DataFrame]:
+    """The record versions that fall inside the sync window."""
+    day_platforms = [p.name for p in (pf.PLATFORMS if registry is None else registry).values() if p.window_by_day]
+    acts = activities_in_window(versions["activities"], start, end, day_platforms)
+    return {kind: acts if kind == "activities" else days_in_window(v, start, end) for kind, v in versions.items()}
+
+
 def offered_records(versions: dict[str, DataFrame]) -> DataFrame:
     """Distinct (athlete, platform, kind, id) records offered to the upserts."""
     parts = [v.select(A, "platform", F.lit(k).alias("kind"), "id") for k, v in versions.items()]
@@ -212,27 +220,38 @@ def offered_records(versions: dict[str, DataFrame]) -> DataFrame:
 
 def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "all", since=None, until=None,
              full_history: bool = False, as_of=AS_OF, batch: str | None = None,
-             partners: DataFrame | None = None) -> DataFrame:
+             partners: DataFrame | None = None, registry: dict[str, pf.Platform] | None = None, windowed: bool = True) -> DataFrame:
     """Sync one landing batch into the warehouse; returns the run-log rows it appended.
 
     ``batch`` names the run.  Only to repeat a run give its name again: its log rows and rejects are then
     replaced, while a run without a name adds its own.
 
     ``partners`` are earlier responses that records of this batch combine with (see
-    ``cadence.streaming.archive``); they are normalised together with the batch.
+    ``cadence.streaming.archive``); they are normalised together with the batch.  ``registry`` lists the platforms that
+    take part (default: all registered ones).  Without ``windowed`` records of any day, also of unknown ones, are
+    taken.
     """
     spark = warehouse.spark
     batch = batch or f"run-{uuid.uuid4().hex}"
-    names = _platforms(platform)
+    registry = pf.PLATFORMS if registry is None else registry
+    names = _platforms(platform, registry)
     if platform not in (None, "", "all"):
         landing = landing.where(F.col("platform") == F.lit(platform))
     start, end = resolve_window(since, until, full_history, as_of)
-    warehouse._write_rejects(landing_rejects(landing), batch)
-    source = landing if partners is None else landing.unionByName(partners)
-    versions = {k: v.persist() for k, v in windowed_versions(source, names, start, end, as_of).items()}
+    warehouse._write_batch(pf.parse(landing, registry), "records", batch, "platform", "dataset")
+    records = warehouse.records(batch)
+    warehouse._write_batch(rejected(records), "rejects", batch)
+
+    def taken(source: DataFrame) -> dict[str, DataFrame]:
+        found = all_versions(source, names, as_of, registry)
+        found = in_window(found, start, end, registry) if windowed else found
+        return found | {"activities": found["activities"].drop("start_instant")}
+
+    source = records if partners is None else records.unionByName(pf.parse(partners, registry))
+    versions = {k: v.persist() for k, v in taken(source).items()}
     # Months whose dedup view may change.  They are found and stored before the merge rewrites the activities,
     # so that they are also refreshed if this run stops in between.
-    warehouse.note_refresh(batch, _months_touched(warehouse, versions["activities"]), done=False)
+    warehouse.note_refresh(uuid.uuid4().hex, _months_touched(warehouse, versions["activities"]), done=False)
     _run_concurrently([
         lambda k=kind, v=v: upsert.upsert(spark, warehouse.path(k), k, v) for kind, v in versions.items()
     ])
@@ -240,15 +259,15 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
     warehouse.refresh_dedup(sorted({month for _, month in noted}))
     for name in {name for name, _ in noted}:
         warehouse.note_refresh(name, [month for own, month in noted if own == name], done=True)
-    own = versions if partners is None else windowed_versions(landing, names, start, end, as_of)
-    counts = offered_records(own).groupBy(A, "platform").agg(F.count(F.lit(1)).alias("records_added"))
-    status = sync_error_report(landing)
-    last = landing.groupBy(A, "platform").agg(F.max("fetched_at").alias("fetched"))
+    own = versions if partners is None else taken(records)
+    warehouse._write_batch(offered_records(own).groupBy(A, "platform", "kind").agg(F.count(F.lit(1)).alias("records")), "offered", batch)
+    counts = warehouse._of_batch("offered", OFFERED_DDL, batch).groupBy(A, "platform").agg(F.sum("records").alias("records_added"))
+    last = records.groupBy(A, "platform").agg(F.max("fetched_at").alias("fetched"))
     log = (
-        last.join(status, [A, "platform"], "left").join(counts, [A, "platform"], "left")
+        last.join(sync_error_report(records, registry), [A, "platform"], "left").join(counts, [A, "platform"], "left")
         .select(
             A, "platform", instant_to_utc_wall(F.col("fetched")).alias("last_sync_at"),
-            F.lit(start).alias("last_sync_from"),
+            F.lit(start if windowed else None).cast("date").alias("last_sync_from"),
             F.coalesce("records_added", F.lit(0)).cast("int").alias("records_added"),
             "status", "error_message",
         )
@@ -260,11 +279,7 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
 
 
 def _log_batch(warehouse: Warehouse, batch: str) -> DataFrame:
-    p = warehouse.path("sync_log")
-    return (
-        warehouse.spark.read.schema(schemas.SYNC_LOG_DDL + ", batch STRING").parquet(p)
-        .where(F.col("batch") == F.lit(batch)).select(*schemas.columns("sync_log"))
-    )
+    return warehouse._of_batch("sync_log", schemas.SYNC_LOG_DDL + ", batch STRING", batch).select(*schemas.columns("sync_log"))
 
 
 def _months_touched(warehouse: Warehouse, versions: DataFrame) -> list[str]:
@@ -285,47 +300,24 @@ def _run_concurrently(tasks) -> None:
             f.result()
 
 
-def sync_summary(warehouse: Warehouse, landing: DataFrame, platform: str | None = "all", since=None, until=None,
-                 full_history: bool = False, as_of=AS_OF) -> DataFrame:
-    """Figures of a run per athlete: records per platform and kind, and one total row.
+def sync_summary(warehouse: Warehouse, batch: str, registry: dict[str, pf.Platform] | None = None) -> DataFrame:
+    """Figures of the run named ``batch`` per athlete: records per platform and kind, and one total row.
 
-    Call it after ``run_sync`` with the same batch and parameters.  The total row carries the error
+    They come from what the run noted, so nothing is parsed or normalised again.  The total row carries the error
     count and the dedup figures over the updated activities: pairs found, and distinct secondary
     rows removed (pairs may exceed rows removed).
     """
-    names = _platforms(platform)
-    if platform not in (None, "", "all"):
-        landing = landing.where(F.col("platform") == F.lit(platform))
-    start, end = resolve_window(since, until, full_history, as_of)
-    versions = windowed_versions(landing, names, start, end, as_of)
-    status = sync_error_report(landing)
-    recs = offered_records(versions).groupBy(A, "platform", "kind").agg(F.count(F.lit(1)).alias("records"))
-    present = landing.select(A, "platform").distinct()
-    delivers = None
-    for p, ks in delivered_kinds().items():
-        case = F.col("platform") == F.lit(p)
-        arr = F.array(*[F.lit(k) for k in ks])
-        delivers = F.when(case, arr) if delivers is None else delivers.when(case, arr)
-    grid = present.select(A, "platform", F.explode(F.coalesce(delivers, F.array().cast("array<string>"))).alias("kind"))
-    rows = grid.join(recs, [A, "platform", "kind"], "full").select(
-        A, "platform", "kind", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.lit(None).cast("bigint").alias("errors"), F.lit(None).cast("bigint").alias("dedup_pairs"),
-        F.lit(None).cast("bigint").alias("dedup_removed"),
-    )
-    athletes = present.select(A).distinct()
-    errors = status.groupBy(A).agg(F.count_if(F.col("status") == F.lit("error")).alias("errors"))
+    log = _log_batch(warehouse, batch)
+    offered = warehouse._of_batch("offered", OFFERED_DDL, batch).drop("batch")
+    grid = log.select(A, "platform", F.explode(_by_name(delivered_kinds(registry), "platform")).alias("kind"))
+    none = [F.lit(None).cast("bigint").alias(c) for c in ("errors", "dedup_pairs", "dedup_removed")]
+    rows = grid.join(offered, [A, "platform", "kind"], "full").select(
+        A, "platform", "kind", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), *none)
     pairs = dedup.duplicate_pairs(warehouse.current("activities")).groupBy(A).agg(
         F.count(F.lit(1)).alias("dedup_pairs"), F.countDistinct("strava_id").alias("dedup_removed")
     )
-    totals = (
-        athletes.join(rows.groupBy(A).agg(F.sum("records").alias("records")), A, "left")
-        .join(errors, A, "left").join(pairs, A, "left")
-        .select(
-            A, F.lit(None).cast("string").alias("platform"), F.lit(None).cast("string").alias("kind"),
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
-            F.coalesce("dedup_pairs", F.lit(0)).cast("bigint").alias("dedup_pairs"),
-            F.coalesce("dedup_removed", F.lit(0)).cast("bigint").alias("dedup_removed"),
-        )
-    )
+    total = log.groupBy(A).agg(F.sum("records_added").alias("records"), F.count_if(F.col("status") == "error").alias("errors"))
+    totals = total.join(pairs, A, "left").select(
+        A, F.lit(None).cast("string").alias("platform"), F.lit(None).cast("string").alias("kind"), "records", "errors",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("dedup_pairs", "dedup_removed")])
     return rows.unionByName(totals)

@@ -1,7 +1,8 @@
 """The landing table: raw API responses, one row per response, and the records inside them.
 
-Payloads are parsed once into Spark's VARIANT type, so that ragged shapes (ids as numbers or
-strings, arrays mixing pairs and scalars, missing keys) survive without a schema per platform.
+`parsed_landing` reads the table once and gives every record and every failure in it.  Payloads become Spark's VARIANT
+type, so that ragged shapes (ids as numbers or strings, arrays mixing pairs and scalars, missing keys) survive without
+a schema per platform.  What comes after a parse works on its result alone, be it computed on the fly or stored.
 Every read of the landing table passes its explicit schema.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.functions.rules import parse_json
+from cadence.functions.rules import json_items, parse_json, whole_json
 from cadence.session import join_path
 
 LANDING_META = ["athlete_id", "platform", "dataset", "request_date", "fetched_at", "seq"]
@@ -75,51 +76,9 @@ RECORD_LOCATIONS: dict[tuple[str, str], Callable[[Column], Column]] = {
 }
 
 
-def register_record_location(platform: str, dataset: str, location: Callable[[Column], Column]) -> None:
-    """Declare where a new platform's records sit in its responses."""
-    RECORD_LOCATIONS[(platform, dataset)] = location
-
-
-def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = None,
-                    locations: dict[tuple[str, str], Callable[[Column], Column]] | None = None) -> DataFrame:
-    """One row per record per usable landing row, with the record as VARIANT ``rec``.
-
-    ``only`` restricts the (platform, dataset) pairs; the filter is pushed to the Parquet scan, so a
-    normaliser reads and parses only its own responses.  ``pos`` is the 0-based position of the
-    record in its response.
-    """
-    known = {**RECORD_LOCATIONS, **(locations or {})}
-    pairs = only if only is not None else list(known)
-    pairs = [p for p in pairs if p in known]
-    if not pairs:
-        return landing.where(F.lit(False)).select(
-            *LANDING_META, F.lit(0).alias("pos"), F.lit(None).cast("variant").alias("rec")
-        )
-    wanted = F.lit(False)
-    for platform, dataset in pairs:
-        wanted = wanted | ((F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset)))
-    # Unparsable payloads locate no records; no separate filter, so each payload is parsed once.
-    rows = landing.where(wanted & (F.col("dataset") != F.lit("auth")) & F.col("error").isNull()).select(
-        *LANDING_META, parse_json(F.col("payload")).alias("v")
-    )
-    located = None
-    for platform, dataset in pairs:
-        case = (F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset))
-        arr = known[(platform, dataset)](F.col("v"))
-        located = F.when(case, arr) if located is None else located.when(case, arr)
-    return rows.select(*LANDING_META, F.posexplode(located).alias("pos", "rec")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
-
-
-def read_payloads(landing: DataFrame) -> DataFrame:
-    """One row per platform record per landing row, the record as JSON text; repeats kept."""
-    return payload_records(landing).select(*LANDING_META, "pos", F.to_json(F.col("rec")).alias("record"))
-
-
 # -- record ids ----------------------------------------------------------------------------------
 
-def _present(v: Column, path: str) -> Column:
+def present(v: Column, path: str) -> Column:
     """The value at ``path`` exists and is not JSON null."""
     x = F.try_variant_get(v, path, "variant")
     return x.isNotNull() & ~F.is_variant_null(x)
@@ -128,55 +87,86 @@ def _present(v: Column, path: str) -> Column:
 def _truthy_id(v: Column, path: str) -> Column:
     """Present, and neither 0 nor the empty string."""
     s = F.try_variant_get(v, path, "string")
-    return _present(v, path) & (s != F.lit("")) & (s != F.lit("0")) & ~F.coalesce(
+    return present(v, path) & (s != F.lit("")) & (s != F.lit("0")) & ~F.coalesce(
         F.try_variant_get(v, path, "double") == F.lit(0.0), F.lit(False)
     )
 
 
 # Activity records that must carry an id, and the test for it.
-ID_RULES: dict[tuple[str, str], Callable[[Column], Column]] = {
-    ("garmin", "activities"): lambda r: _present(r, "$.activityId"),
-    ("strava", "activities"): lambda r: _present(r, "$.id"),
-    ("google_fit", "sessions"): lambda r: _present(r, "$.id"),
+ID_RULES = {
+    ("garmin", "activities"): lambda r: present(r, "$.activityId"),
+    ("strava", "activities"): lambda r: present(r, "$.id"),
+    ("google_fit", "sessions"): lambda r: present(r, "$.id"),
     ("suunto", "workouts"): lambda r: _truthy_id(r, "$.workoutKey") | _truthy_id(r, "$.workoutId") | _truthy_id(r, "$.id"),
 }
 
 
-def with_id_check(records: DataFrame) -> DataFrame:
-    """Adds ``id_ok``: false for activity records that lack their platform's id."""
-    ok = None
-    for (platform, dataset), rule in ID_RULES.items():
-        case = (F.col("platform") == F.lit(platform)) & (F.col("dataset") == F.lit(dataset))
-        ok = F.when(case, rule(F.col("rec"))) if ok is None else ok.when(case, rule(F.col("rec")))
-    return records.withColumn("id_ok", ok.otherwise(F.lit(True)) if ok is not None else F.lit(True))
+# What a parse gives: records (with `pos` and `rec`), and rows without `pos` for responses that have none.
+PARSED_COLUMNS = LANDING_META + ["pos", "rec", "reason", "error"]
+PARSED_DDL = ("athlete_id BIGINT, request_date DATE, fetched_at TIMESTAMP, seq BIGINT, pos INT, rec VARIANT, reason STRING, "
+              "error STRING, batch STRING, platform STRING, dataset STRING")
+REJECT_COLUMNS = LANDING_META + ["pos", "reason", "error"]
 
+Rules = dict[tuple[str, str], Callable[[Column], Column]]
 
-REJECT_COLUMNS = LANDING_META + ["pos", "reason", "error"]
 
+def _by_dataset(rules: Rules, value: str, otherwise: Column) -> Column:
+    """The rule of a row's platform and dataset applied to the column `value`."""
+    found = F.when(F.lit(False), otherwise)
+    for (platform, dataset), rule in rules.items():
+        found = found.when((F.col("platform") == platform) & (F.col("dataset") == dataset), rule(F.col(value)))
+    return found.otherwise(otherwise)
 
-def landing_rejects(landing: DataFrame) -> DataFrame:
-    """Failed responses and id-less activity records, each with the first reason that applies.
 
-    Reasons: ``auth_failed``, ``fetch_error``, ``bad_json`` (one row per landing row), and
-    ``missing_id`` (one row per record).
+def parsed_landing(landing: DataFrame, only: list[tuple[str, str]] | None = None, locations: Rules | None = None,
+                   id_rules: Rules | None = None) -> DataFrame:
+    """Every record of every response, and every failure, from one parse of each payload.
+
+    ``reason`` is set for what cannot be used: ``auth_failed``, ``fetch_error`` and ``bad_json`` for a response, and
+    ``missing_id`` for a record that lacks what its platform identifies it by.  A response without records, failed or
+    empty, is one row without ``pos``.  ``only`` restricts the (platform, dataset) pairs; that filter is pushed to the
+    Parquet scan.  ``locations`` and ``id_rules`` say where records lie and which of them have an id.
     """
-    no_pos = F.lit(None).cast("int").alias("pos")
-    is_auth = F.col("dataset") == F.lit("auth")
-    fetch_failed = landing.where(is_auth | F.col("error").isNotNull()).select(
-        *LANDING_META, no_pos,
-        F.when(is_auth, F.lit("auth_failed")).otherwise(F.lit("fetch_error")).alias("reason"), "error",
-    )
-    # Only responses that were fetched are parsed, once, in the filter.
-    bad_json = landing.where(~is_auth & F.col("error").isNull() & parse_json(F.col("payload")).isNull()).select(
-        *LANDING_META, no_pos, F.lit("bad_json").alias("reason"), "error"
-    )
-    failed = fetch_failed.unionByName(bad_json)
-    missing = (
-        with_id_check(payload_records(landing, list(ID_RULES)))
-        .where(~F.col("id_ok"))
-        .select(*LANDING_META, "pos", F.lit("missing_id").alias("reason"), F.lit(None).cast("string").alias("error"))
-    )
-    return failed.unionByName(missing)
+    locations = RECORD_LOCATIONS if locations is None else locations
+    if only is not None:
+        wanted = F.lit(False)
+        for platform, dataset in only:
+            wanted = wanted | ((F.col("platform") == platform) & (F.col("dataset") == dataset))
+        landing = landing.where(wanted)
+    fetched = F.col("error").isNull() & (F.col("dataset") != "auth")
+    rows = landing.select(*LANDING_META, "error", F.when(fetched, json_items(F.col("payload"))).alias("items"))
+    rows = rows.select(*LANDING_META, "error", whole_json(F.col("items")).alias("v"))
+    failure = F.when(F.col("dataset") == "auth", "auth_failed").when(F.col("error").isNotNull(), "fetch_error").when(F.col("v").isNull(), "bad_json")
+    nothing = F.lit(None).cast("array<variant>")
+    rows = rows.select(*LANDING_META, "error", failure.alias("failure"), F.posexplode_outer(_by_dataset(locations, "v", nothing)).alias("pos", "rec"))
+    has_id = _by_dataset(ID_RULES if id_rules is None else id_rules, "rec", F.lit(True))
+    reason = F.when(F.col("pos").isNull(), F.col("failure")).when(~F.coalesce(has_id, F.lit(False)), "missing_id")
+    return rows.select(*LANDING_META, F.col("pos").cast("int").alias("pos"), "rec", reason.alias("reason"), "error")
+
+
+def is_parsed(rows: DataFrame) -> bool:
+    """Whether rows are the result of a parse rather than the landing table itself."""
+    return "rec" in rows.columns
+
+
+def payload_records(landing: DataFrame, only: list[tuple[str, str]] | None = None) -> DataFrame:
+    """One row per record per usable response, with the record as VARIANT ``rec`` and its 0-based position ``pos``."""
+    return parsed_landing(landing, list(RECORD_LOCATIONS) if only is None else only).where("pos is not null").select(*LANDING_META, "pos", "rec")
+
+
+def read_payloads(landing: DataFrame) -> DataFrame:
+    """One row per platform record per landing row, the record as JSON text; repeats kept."""
+    return payload_records(landing).select(*LANDING_META, "pos", F.to_json(F.col("rec")).alias("record"))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Failed responses and records without an id, each with the first reason that applies."""
+    return parsed.where("reason is not null").select(*REJECT_COLUMNS)
+
+
+def landing_rejects(landing: DataFrame) -> DataFrame:
+    """What cannot be used of a landing table: one row per failed response, and one per record without an id."""
+    return rejected(parsed_landing(landing))
 
 
 def landing_quality(landing: DataFrame) -> DataFrame:
@@ -203,8 +193,8 @@ def landing_quality(landing: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_failed"), F.col("n")).otherwise(0)).alias("failed"),
         F.sum(F.when(F.col("is_bad_json"), F.col("n")).otherwise(0)).alias("bad_json"),
     )
-    recs = with_id_check(payload_records(landing)).groupBy("platform", "dataset").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("id_ok")).alias("missing_id")
+    recs = parsed_landing(landing).where("pos is not null").groupBy("platform", "dataset").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNotNull()).alias("missing_id")
     )
     return responses.join(recs, ["platform", "dataset"], "left").select(
         "platform", "dataset",

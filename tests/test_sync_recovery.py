@@ -97,8 +97,8 @@ def test_a_new_platform_delivers_all_kinds(spark, warehouse, monkeypatch):
         daily={"sleep": platforms.DailyKind(("nights",), rows_of("sleep", score=80)), "hrv": platforms.DailyKind(("beats",), rows_of("hrv", rmssd=50.0)),
                "body_metrics": platforms.DailyKind(("scales",), rows_of("body_metrics", weight_kg=70.0))}))
     landing = landing_df(spark, [response("pulse", d, {"x": 1}, seq=i) for i, d in enumerate(("moves", "nights", "beats", "scales"))])
-    log = run_sync(warehouse, landing, "pulse", full_history=True).collect()
+    log = run_sync(warehouse, landing, "pulse", full_history=True, batch="pulse").collect()
     assert [(r.platform, r.records_added, r.status) for r in log] == [("pulse", 4, "ok")]
     assert [warehouse.current(k).where("platform = 'pulse'").count() for k in ("activities", "sleep", "hrv", "body_metrics")] == [1, 1, 1, 1]
-    summary = sync_summary(warehouse, landing, "pulse", full_history=True).where("kind is not null").collect()
+    summary = sync_summary(warehouse, "pulse").where("kind is not null").collect()
     assert {r.kind: r.records for r in summary} == dict.fromkeys(("activities", "sleep", "hrv", "body_metrics"), 1)
