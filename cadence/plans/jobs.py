@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence import schemas
 from cadence import session as sess
 from cadence.functions.rules import date_in
 from cadence.operators import dedup
@@ -285,6 +286,20 @@ def union_platforms_job(spark, root):
     return union_platforms(_landing(spark, root))
 
 
+def activity_history_job(spark, root):
+    """Every state of every landed activity with the time it was current."""
+    from cadence.operators.platforms import union_platforms
+    from cadence.plans.history import activity_history
+
+    return activity_history(union_platforms(_landing(spark, root)))
+
+
+def payload_field_profile_job(spark, root):
+    from cadence.sources.profile import payload_field_profile
+
+    return payload_field_profile(_landing(spark, root))
+
+
 def _view(name):
     from cadence.plans import landing_views
 
@@ -410,6 +425,31 @@ def full_history_backfill_job(spark, root):
     return wh.deduplicated()
 
 
+def _late_landing(spark, root):
+    """Responses of accounts that were linked later."""
+    sess.configure(spark)
+    return spark.read.schema(schemas.schema("landing")).parquet(sess.join_path(root, "late_landing.parquet"))
+
+
+def custom_platform_job(spark, root):
+    """All platforms' activity records with those of a platform that is only registered here."""
+    from cadence.operators.platforms import union_platforms, with_platform
+    from cadence.operators.platforms.shaped import VELMORA
+
+    return union_platforms(_landing(spark, root).unionByName(_late_landing(spark, root)), registry=with_platform(VELMORA))
+
+
+def five_platform_sync_job(spark, root):
+    """Sync the accounts linked later into an empty warehouse, a fifth platform among them; return all stored records."""
+    from cadence.operators.platforms import with_platform
+    from cadence.operators.platforms.shaped import VELMORA
+    from cadence.plans.sync import Warehouse, run_sync
+
+    wh = Warehouse(spark, sess.new_run_dir(spark, "five-platforms"))
+    run_sync(wh, _late_landing(spark, root), registry=with_platform(VELMORA), windowed=False)
+    return wh.all_records()
+
+
 def sync_error_report_job(spark, root):
     from cadence.plans.sync import sync_error_report
 

@@ -39,6 +39,9 @@ REJECTS_DDL = (
 REFRESH_DDL = "note STRING, month STRING, done BOOLEAN"
 OFFERED_DDL = "athlete_id BIGINT, platform STRING, kind STRING, records BIGINT, batch STRING"
 KINDS = ("activities", "sleep", "hrv", "body_metrics")
+# What `Warehouse.all_records` shows of the four tables.
+RECORD_MEASURES = ("sport_type", "title", "duration_sec", "distance_m", "avg_hr", "training_load", "duration_min", "score", "deep_min",
+                   "rmssd", "body_battery_end", "weight_kg", "stress_avg")
 # The kinds each platform delivers.
 DELIVERS = {
     "garmin": ("activities", "sleep", "hrv", "body_metrics"),
@@ -121,6 +124,11 @@ class Warehouse:
     def current(self, kind: str) -> DataFrame:
         return upsert.read_current(self.spark, self.path(kind), kind)
 
+    def all_records(self) -> DataFrame:
+        """The current rows of all four tables in one shape; columns that a table lacks are NULL."""
+        tables = [self.current(kind).withColumn("kind", F.lit(kind)).select(A, "kind", "id", "platform", "date", *[c for c in RECORD_MEASURES if c in schemas.columns(kind)]) for kind in KINDS]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
     def deduplicated(self) -> DataFrame:
         return upsert.read_current(self.spark, self.path("activities_deduped"), "activities")
 
