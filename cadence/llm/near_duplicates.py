@@ -119,6 +119,11 @@ def _compare_blocks(words: int, percent: int):
     return compare
 
 
+def _text_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One text for each of some ids, however many rows repeat the id."""
+    return texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def _links_between_components(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between different components of a cluster, from `members` (cluster, id, component).
 
@@ -128,7 +133,7 @@ def _links_between_components(members: DataFrame, texts: DataFrame, words: int,
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+    dealt = dealt.join(_text_of(texts, members.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id"), "id")
     key = ["cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     rows = dealt.select(*key, "id", "component", "block", "text")
     return saved(rows.groupBy("cluster", "low", "high").applyInArrow(_compare_blocks(words, percent), "a long, b long"))
@@ -180,7 +185,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         sizes_fit = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
         pairs = saved(pairs.where(sizes_fit).select("a", "b").distinct())
         wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        own = texts.join(wanted, "doc_id")
+        own = _text_of(texts, wanted)
         return saved(
             pairs.join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")

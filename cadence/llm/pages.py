@@ -18,7 +18,7 @@ are removed from each page.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -36,7 +36,10 @@ CONTENT = 0.9
 # Unimportant nodes, over all hosts, that may be sent to every task.
 SENT_NODES = 20_000
 
-PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
+# A comment, a declaration, a tag (whole, or only its name if its end is hard to find), or text.
+PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+>)?|[^<]++|<""", re.S)
+# Ends a tag: the first > outside quotes.
+TAG_END = re.compile(r"""(?:"[^"]*"|'[^']*'|[^'">])*+>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose inside is no text of the page.
 HIDDEN = {"script", "style", "head", "noscript", "template", "iframe", "svg", "select", "textarea", "button", "object", "canvas", "title"}
@@ -97,8 +100,10 @@ def _role(tag: str, names: str, parent: float) -> float:
 def page_blocks(html: str) -> Iterator[tuple[int, int, str, float, str]]:
     """Blocks of text in page order: place in the style tree, place of the parent, tag, role, text."""
     stack: list[tuple[str, int, float]] = [("", 0, 0.5)]
+    opened: Counter[str] = Counter()
     texts: list[str] = []
-    pieces, skip_to = PIECE.finditer(html), 0
+    # What follows the last > holds no tags.  Quotes and heads that never end are looked for only once.
+    at, last_end, quotes_end, headless = 0, html.rfind(">"), True, False
 
     def block():
         text = " ".join(unescape("".join(texts)).split())
@@ -106,42 +111,60 @@ def page_blocks(html: str) -> Iterator[tuple[int, int, str, float, str]]:
         if text:
             yield stack[-1][1], stack[-2][1] if len(stack) > 1 else 0, stack[-1][0], stack[-1][2], text
 
-    for piece in pieces:
-        if piece.start() < skip_to:
-            continue
+    def close(depth: int):
+        opened.subtract(name for name, _, _ in stack[depth:])
+        del stack[depth:]
+
+    while at < len(html):
+        if at > last_end:
+            texts.append(html[at:].partition("<!--")[0])
+            break
+        piece = PIECE.match(html, at)
+        at = piece.end()
         tag = piece[2]
         if tag is None:
             if piece[0][:2] not in ("<!", "<?"):
                 texts.append(piece[0])
             continue
-        tag = tag.lower()
+        attributes = piece[3]
+        if attributes is None:
+            end = TAG_END.match(html, at) if quotes_end else None
+            quotes_end = end is not None
+            attributes = html[at:end.end() if end else html.find(">", at) + 1]
+            if not attributes:
+                texts.append(piece[0])
+                continue
+            at += len(attributes)
+        tag, attributes = tag.lower(), attributes[:-1]
         if tag in HIDDEN and not piece[1]:
-            if piece[3].rstrip().endswith("/") and tag not in RAW:
+            if attributes.rstrip().endswith("/") and tag not in RAW or tag == "head" and headless:
                 continue
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, piece.end())
+            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             # A head without an end stops where the body begins.
             if end is None and tag == "head":
+                headless = True
                 continue
-            skip_to = end.end() if end else len(html)
+            at = end.end() if end else len(html)
             texts.append(" ")
         elif tag == "br":
             texts.append(" ")
         elif tag in BLOCKS:
             yield from block()
             if piece[1]:
-                if depth := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0):
-                    del stack[depth:]
+                if opened[tag] > 0:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
                 continue
             if stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ()):
-                stack.pop()
+                close(len(stack) - 1)
             if tag in VOID:
                 continue
-            named = NAMED.findall(piece[3]) if "=" in piece[3] else []
+            named = NAMED.findall(attributes) if "=" in attributes else []
             names = " ".join("".join(found[1:]) for found in named)
             # The id of a heading is a link target made from its text.
             telling = " ".join("".join(found[1:]) for found in named if found[0].lower() != "id") if tag in HEADINGS else names
             _, place, role = stack[-1]
             stack.append((tag, crc32(f"{tag} {names}".encode("utf-8", "replace"), place), _role(tag, telling, role)))
+            opened[tag] += 1
     yield from block()
 
 
