@@ -384,6 +384,17 @@ def upsert_activities_job(spark, root):
     return _upsert_job(spark, root, "activities", lambda l: activity_versions(l).drop("start_instant"))
 
 
+def weekly_restatements_job(spark, root):
+    """Merge every landed activity version and return the weekly totals that this changes, old beside new."""
+    from cadence.operators import upsert
+    from cadence.operators.platforms import activity_versions
+
+    wh = _warehouse(spark, root, "restatements", ("activities",)).keep_weekly_totals()
+    merged = upsert.upsert(spark, wh.path("activities"), "activities", activity_versions(_landing(spark, root)).drop("start_instant"))
+    wh.refresh_dedup(merged, "all of landing")
+    return wh.restated("all of landing")
+
+
 def upsert_sleep_job(spark, root):
     from cadence.operators.platforms import sleep_versions
 

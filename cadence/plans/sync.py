@@ -28,6 +28,7 @@ from cadence.operators import dedup, upsert
 from cadence.operators import platforms as pf
 from cadence.operators.window import activities_in_window, days_in_window, resolve_window
 from cadence.plans.defaults import AS_OF
+from cadence.plans.restatements import RESTATED_DDL, TOTALS_DDL, restated_totals, restatements, weekly_totals
 from cadence.session import join_path
 from cadence.sources.landing import PARSED_COLUMNS, PARSED_DDL, is_parsed, parsed_landing, rejected
 
@@ -111,6 +112,12 @@ def sync_error_report(landing: DataFrame, registry: dict[str, pf.Platform] | Non
                     msg.alias("error_message"))
 
 
+def months_around(month: str) -> list[str]:
+    """A month as `yyyy-MM` with its neighbours, which share weeks with it."""
+    count = int(month[:-3]) * 12 + int(month[-2:]) - 1
+    return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in (count - 1, count, count + 1)]
+
+
 class Warehouse:
     """The folder of stored tables one sync pipeline maintains."""
 
@@ -184,7 +191,17 @@ class Warehouse:
         noted = self.spark.read.schema(REFRESH_DDL).parquet(self.path("dedup_refresh"))
         return [(r[0], r[1]) for r in noted.groupBy("note", "month").agg(F.max("done").alias("done")).where("not done").collect()]
 
-    def refresh_dedup(self, months: list[str]) -> None:
+    def keep_weekly_totals(self) -> "Warehouse":
+        """From now on keep the weekly totals of the deduplicated activities, and every change of them."""
+        if not upsert.complete(self.spark, self.path("weekly_totals")):
+            totals = weekly_totals(self.deduplicated())
+            upsert.with_month(totals, "week").write.mode("overwrite").partitionBy("month").parquet(self.path("weekly_totals"))
+        return self
+
+    def weekly_totals(self) -> DataFrame:
+        return self.spark.read.schema(TOTALS_DDL).parquet(self.path("weekly_totals")).drop("month")
+
+    def refresh_dedup(self, months: list[str], batch: str = "refresh") -> None:
         """Recompute the dedup view of the given months; pairs never cross a day."""
         if not months:
             return
@@ -192,7 +209,33 @@ class Warehouse:
         present = {r[0] for r in rows.select("month").distinct().collect()}
         kept = dedup.dedup_activities(rows.drop("month"))
         emptied = [m for m in months if m not in present]
+        if upsert.complete(self.spark, self.path("weekly_totals")):
+            kept = kept.persist()
+            self._restate(months, kept, batch)
         upsert.write_months(self.spark, upsert.with_month(kept), self.path("activities_deduped"), emptied)
+        kept.unpersist()
+
+    def _restate(self, months: list[str], kept: DataFrame, batch: str) -> None:
+        """Bring the weekly totals up to date with the rows that replace some months of the dedup view.
+
+        This comes before the view is rewritten: if a run stops in between, the next one finds the same changes.
+        """
+        around = sorted({shifted for m in months for shifted in months_around(m)})
+        view = upsert.read_stored(self.spark, self.path("activities_deduped"), "activities").where(F.col("month").isin(around))
+        after = view.where(~F.col("month").isin(months)).select(*schemas.columns("activities")).unionByName(kept.select(*schemas.columns("activities")))
+        self._write_batch(restatements(view, after), "restatements", batch)
+        restated = self.restated(batch)
+        weeks = sorted(r[0] for r in restated.select(F.date_format("week", "yyyy-MM")).distinct().collect())
+        if weeks:
+            stored = self.spark.read.schema(TOTALS_DDL).parquet(self.path("weekly_totals")).where(F.col("month").isin(weeks))
+            totals = upsert.with_month(restated_totals(stored, restated), "week").persist()
+            left = {r[0] for r in totals.select("month").distinct().collect()}
+            upsert.write_months(self.spark, totals, self.path("weekly_totals"), [m for m in weeks if m not in left])
+            totals.unpersist()
+
+    def restated(self, batch: str) -> DataFrame:
+        """The weeks whose totals a batch changed, with the old and new totals."""
+        return self._of_batch("restatements", RESTATED_DDL + ", batch STRING", batch).drop("batch")
 
 
 def _platforms(platform: str | None, registry: dict[str, pf.Platform]) -> list[str]:
@@ -264,7 +307,7 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
         lambda k=kind, v=v: upsert.upsert(spark, warehouse.path(k), k, v) for kind, v in versions.items()
     ])
     noted = warehouse.open_refreshes()
-    warehouse.refresh_dedup(sorted({month for _, month in noted}))
+    warehouse.refresh_dedup(sorted({month for _, month in noted}), batch)
     for name in {name for name, _ in noted}:
         warehouse.note_refresh(name, [month for own, month in noted if own == name], done=True)
     own = versions if partners is None else taken(records)
@@ -291,12 +334,9 @@ def _log_batch(warehouse: Warehouse, batch: str) -> DataFrame:
 
 
 def _months_touched(warehouse: Warehouse, versions: DataFrame) -> list[str]:
-    """Months whose activities a merge will change: the new versions' months and the current
-    months of the records they replace."""
-    new_months = versions.select(F.date_format("date", "yyyy-MM").alias("month"))
-    stored = upsert.read_stored(warehouse.spark, warehouse.path("activities"), "activities")
-    old_months = stored.join(versions.select(*upsert.KEY), upsert.KEY, "left_semi").select("month")
-    return sorted(r[0] for r in new_months.union(old_months).distinct().collect() if r[0] is not None)
+    """Months whose activities a merge will change: the new versions' months and those of the records they replace."""
+    new_months = {r[0] for r in versions.select(F.date_format("date", "yyyy-MM")).distinct().collect()}
+    return sorted((new_months | set(upsert.known_months(warehouse.spark, warehouse.path("activities"), "activities", versions))) - {None})
 
 
 def _run_concurrently(tasks) -> None:

@@ -133,40 +133,29 @@ def test_suunto_heart_rates(spark):
     assert (out["none"].avg_hr, out["none"].max_hr, out["none"].date) == (None, 155, dt.date(1970, 1, 1))
 
 
-def test_google_fit_session_totals_and_stages(spark):
-    workout = {"id": "w1", "activityType": 8, "startTimeMillis": "1717225200000", "endTimeMillis": "1717228800000"}
-    night = {"id": "n1", "activityType": 72, "startTimeMillis": "1717200000000", "endTimeMillis": "1717225200000"}
-    ns = 1717225200000 * 1_000_000
+def test_google_fit_points_count_for_the_session_they_start_in(spark):
+    ride_from, ride_to, bed, up = 1_720_000_000_000, 1_720_002_700_000, 1_720_040_000_000, 1_720_062_800_000
+    ride = {"id": "ride", "name": "", "description": "To the lake", "activityType": 1, "startTimeMillis": str(ride_from), "endTimeMillis": str(ride_to)}
+    night = {"id": "night", "activityType": 72, "startTimeMillis": str(bed), "endTimeMillis": str(up)}
 
-    def bucket(points):
-        return {"bucket": [{"dataset": [{"point": points}]}]}
+    def points(*found):
+        return {"bucket": [{"dataset": [{"point": [
+            {"startTimeNanos": str(ms * 1_000_000), "endTimeNanos": str((ms + seconds * 1000) * 1_000_000), "value": [value]} for ms, seconds, value in found]}]}]}
 
     rows = [
-        response("google_fit", "sessions", {"session": [workout, night]}, seq=1),
-        response("google_fit", "distance", bucket([
-            {"startTimeNanos": str(ns), "endTimeNanos": str(ns + 60), "value": [{"fpVal": 9000.0}]},
-            {"startTimeNanos": str(ns + 10), "endTimeNanos": str(ns + 70), "value": [{"fpVal": 500.0}]},
-            {"startTimeNanos": str(1717228800000 * 1_000_000), "endTimeNanos": "1", "value": [{"fpVal": 7.0}]},
-        ]), seq=2),
-        response("google_fit", "calories", bucket([
-            {"startTimeNanos": str(ns + 5), "endTimeNanos": str(ns + 6), "value": [{"fpVal": 620.0}]}]), seq=3),
-        response("google_fit", "sleep_segments", bucket([
-            {"startTimeNanos": str(1717200000000 * 1_000_000), "endTimeNanos": str(1717200000000 * 1_000_000 + 90 * 10**9),
-             "value": [{"intVal": 5}]},
-            {"startTimeNanos": str(1717200100000 * 1_000_000), "endTimeNanos": str(1717200100000 * 1_000_000 + 90 * 10**9),
-             "value": [{"intVal": 5}]},
-        ]), seq=4),
+        response("google_fit", "sessions", {"session": [night, ride]}, seq=11),
+        response("google_fit", "distance", points((ride_from - 1, 9, {"fpVal": 64.0}), (ride_from, 60, {"fpVal": 4200.5}), (ride_to - 1, 60, {"fpVal": 3100.25}),
+                                                  (ride_to, 60, {"fpVal": 512.0})), seq=12),
+        response("google_fit", "calories", points((ride_from + 5000, 30, {"fpVal": 310.9})), seq=13),
+        response("google_fit", "sleep_segments", points((bed, 240, {"intVal": 4}), (bed + 240_000, 360, {"intVal": 4}), (bed + 600_000, 120, {"intVal": 6}),
+                                                        (bed + 720_000, 600, {"intVal": 2})), seq=14),
     ]
     recs = records(spark, rows, [("google_fit", d) for d in ("sessions", "distance", "calories", "sleep_segments")])
     sessions = recs.where(F.col("dataset") == "sessions")
-    totals = {r.session_id: (r.distance_m, r.calories) for r in google_fit.session_totals(sessions, recs).collect()}
-    assert totals == {"w1": (9500.0, 620.0)}
-    out = google_fit.activities(sessions, google_fit.session_totals(sessions, recs)).first()
-    assert (out.sport_type, out.duration_sec, out.distance_m, out.calories) == ("running", 3600, 9500.0, 620)
-    stages = google_fit.sleep_stage_minutes(sessions, recs).first()
-    assert (stages.deep_min, stages.rem_min, stages.light_min, stages.awake_min) == (2, None, None, None)
-    night_row = google_fit.sleep(sessions, google_fit.sleep_stage_minutes(sessions, recs)).first()
-    assert (night_row.duration_min, night_row.deep_min, night_row.score) == (420, 2, None)
+    activity = google_fit.activities(sessions, google_fit.session_totals(sessions, recs)).collect()
+    assert [(r.id, r.sport_type, r.duration_sec, r.distance_m, r.calories) for r in activity] == [("google_fit:ride", "cycling", 2700, 7300.75, 310)]
+    slept = google_fit.sleep(sessions, google_fit.sleep_stage_minutes(sessions, recs)).collect()
+    assert [(r.id, r.duration_min, r.light_min, r.rem_min, r.deep_min, r.awake_min, r.score) for r in slept] == [("google_fit:night", 380, 10, 2, None, None, None)]
 
 
 def test_garmin_sleep_minutes_round_half_to_even(spark):
@@ -225,13 +214,18 @@ def test_rejects_reasons_and_payload_positions(spark):
 
 # -- analytics -----------------------------------------------------------------------------------
 
-def test_pearson_examples(spark):
-    rows = [(1, T + dt.timedelta(days=i), x, y) for i, (x, y) in enumerate([(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)])]
-    rows += [(2, T + dt.timedelta(days=i), x, y) for i, (x, y) in enumerate([(1.0, 6.0), (2.0, 4.0), (3.0, 2.0)])]
-    rows += [(3, T, 1.0, 1.0), (4, T, 5.0, 1.0), (4, T + dt.timedelta(days=1), 5.0, 2.0)]
+def test_pearson_of_lines_constants_and_single_days(spark):
+    series = {
+        11: [(4.5, -1.0), (7.0, -6.0), (-2.0, 12.0), (0.5, 7.0)],  # y = 8 - 2x
+        12: [(10.0, 0.25), (30.0, 0.75), (20.0, 0.5)],
+        13: [(0.0, 1.0), (1.0, 0.0), (0.0, -1.0), (-1.0, 0.0)],  # a circle
+        14: [(3.0, 8.0)],
+        15: [(3.0, 8.0), (9.0, 8.0), (27.0, 8.0)],
+    }
+    rows = [(athlete, T + dt.timedelta(days=i), x, y) for athlete, found in series.items() for i, (x, y) in enumerate(found)]
     df = spark.createDataFrame(rows, "athlete_id bigint, date date, x double, y double")
     got = {r.athlete_id: r.c for r in df.groupBy("athlete_id").agg(metrics.pearson(F.col("x"), F.col("y")).alias("c")).collect()}
-    assert got == {1: 1.0, 2: -1.0, 3: None, 4: None}
+    assert got == {11: -1.0, 12: 1.0, 13: 0.0, 14: None, 15: None}
 
 
 def test_daily_series_drops_null_days_trend_keeps_them(spark):
