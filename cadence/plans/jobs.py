@@ -17,7 +17,7 @@ from cadence import session as sess
 from cadence.functions.rules import date_in
 from cadence.operators import dedup
 from cadence.plans import activities as act
-from cadence.plans import coaching, health, metrics, readiness, status
+from cadence.plans import coaching, evenings, health, metrics, readiness, status
 from cadence.plans.defaults import AS_OF, HISTORY_FROM, HISTORY_TO, as_date
 from cadence.sources.tables import read_table
 
@@ -553,6 +553,10 @@ def load_recovery_lag_job(spark, root):
     return readiness.load_recovery_lag(metric_tables(spark, root), _read(spark, root, "athletes"))
 
 
+def training_before_sleep_job(spark, root):
+    return evenings.training_before_sleep(_read(spark, root, "sleep"), deduplicated(spark, root), _read(spark, root, "athletes"))
+
+
 def sync_outages_job(spark, root):
     return status.sync_outages(_read(spark, root, "sync_log"))
 
