@@ -78,6 +78,12 @@ def dedup_lineage_job(spark, root):
     return dedup.dedup_lineage(_read(spark, root, "activities"))
 
 
+def dedup_audit_job(spark, root):
+    from cadence.plans.dedup_audit import dedup_audit
+
+    return dedup_audit(_read(spark, root, "activities"))
+
+
 def weekly_load_deduped_job(spark, root):
     return act.weekly_load_deduped(dedup.flag_removed(_read(spark, root, "activities")))
 
