@@ -17,7 +17,7 @@ from cadence import session as sess
 from cadence.functions.rules import date_in
 from cadence.operators import dedup
 from cadence.plans import activities as act
-from cadence.plans import coaching, evenings, health, metrics, readiness, status
+from cadence.plans import coaching, evenings, forecast, health, metrics, readiness, status
 from cadence.plans.defaults import AS_OF, HISTORY_FROM, HISTORY_TO, as_date
 from cadence.sources.tables import read_table
 
@@ -467,6 +467,17 @@ def five_platform_sync_job(spark, root):
     return wh.all_records()
 
 
+def erase_athletes_job(spark, root, athlete_ids=(7000000000001,)):
+    """Store all tables in a fresh warehouse, erase some athletes from it (default: the club account) and report the rows erased."""
+    from cadence.plans.erasure import DELIVERED, MAINTAINED, erase_athletes, take_over
+    from cadence.plans.sync import Warehouse
+
+    tables = {name: _read(spark, root, name) for name in (*DELIVERED, *MAINTAINED) if name != "late_landing"}
+    wh = Warehouse(spark, sess.new_run_dir(spark, "erasure"))
+    take_over(wh, tables | {"late_landing": _late_landing(spark, root)})
+    return erase_athletes(wh, athlete_ids)
+
+
 def sync_error_report_job(spark, root):
     from cadence.plans.sync import sync_error_report
 
@@ -563,6 +574,10 @@ def training_before_sleep_job(spark, root):
     return evenings.training_before_sleep(_read(spark, root, "sleep"), deduplicated(spark, root), _read(spark, root, "athletes"))
 
 
+def race_time_forecast_job(spark, root):
+    return forecast.race_time_forecast(deduplicated(spark, root), _read(spark, root, "athletes"))
+
+
 def sync_outages_job(spark, root):
     return status.sync_outages(_read(spark, root, "sync_log"))
 

@@ -160,7 +160,7 @@ class Warehouse:
                                                    self.path("activities_deduped"), "activities"))
         if "sync_log" in tables:
             tasks.append(lambda: self._append_log(tables["sync_log"], "initial"))
-        _run_concurrently(tasks)
+        run_concurrently(tasks)
         return self
 
     def records(self, batch: str) -> DataFrame:
@@ -170,14 +170,14 @@ class Warehouse:
     def _of_batch(self, name: str, ddl: str, batch: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(self.path(name)).where(F.col("batch") == batch)
 
-    def _write_batch(self, rows: DataFrame, name: str, batch: str, *by: str) -> None:
+    def write_batch(self, rows: DataFrame, name: str, batch: str, *by: str) -> None:
         """Rows of one batch; those of an earlier run of the same batch are replaced."""
         rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch", *by).parquet(self.path(name))
 
     def _append_log(self, rows: DataFrame, batch: str) -> None:
-        self._write_batch(rows.select(*schemas.columns("sync_log")), "sync_log", batch)
+        self.write_batch(rows.select(*schemas.columns("sync_log")), "sync_log", batch)
 
     def note_refresh(self, note: str, months: list[str], done: bool) -> None:
         """Write down that months of the dedup view must be refreshed, or that they were."""
@@ -223,7 +223,7 @@ class Warehouse:
         around = sorted({shifted for m in months for shifted in months_around(m)})
         view = upsert.read_stored(self.spark, self.path("activities_deduped"), "activities").where(F.col("month").isin(around))
         after = view.where(~F.col("month").isin(months)).select(*schemas.columns("activities")).unionByName(kept.select(*schemas.columns("activities")))
-        self._write_batch(restatements(view, after), "restatements", batch)
+        self.write_batch(restatements(view, after), "restatements", batch)
         restated = self.restated(batch)
         weeks = sorted(r[0] for r in restated.select(F.date_format("week", "yyyy-MM")).distinct().collect())
         if weeks:
@@ -289,9 +289,9 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
     if platform not in (None, "", "all"):
         landing = landing.where(F.col("platform") == F.lit(platform))
     start, end = resolve_window(since, until, full_history, as_of)
-    warehouse._write_batch(pf.parse(landing, registry), "records", batch, "platform", "dataset")
+    warehouse.write_batch(pf.parse(landing, registry), "records", batch, "platform", "dataset")
     records = warehouse.records(batch)
-    warehouse._write_batch(rejected(records), "rejects", batch)
+    warehouse.write_batch(rejected(records), "rejects", batch)
 
     def taken(source: DataFrame) -> dict[str, DataFrame]:
         found = all_versions(source, names, as_of, registry)
@@ -303,7 +303,7 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
     # Months whose dedup view may change.  They are found and stored before the merge rewrites the activities,
     # so that they are also refreshed if this run stops in between.
     warehouse.note_refresh(uuid.uuid4().hex, _months_touched(warehouse, versions["activities"]), done=False)
-    _run_concurrently([
+    run_concurrently([
         lambda k=kind, v=v: upsert.upsert(spark, warehouse.path(k), k, v) for kind, v in versions.items()
     ])
     noted = warehouse.open_refreshes()
@@ -311,7 +311,7 @@ def run_sync(warehouse: Warehouse, landing: DataFrame, platform: str | None = "a
     for name in {name for name, _ in noted}:
         warehouse.note_refresh(name, [month for own, month in noted if own == name], done=True)
     own = versions if partners is None else taken(records)
-    warehouse._write_batch(offered_records(own).groupBy(A, "platform", "kind").agg(F.count(F.lit(1)).alias("records")), "offered", batch)
+    warehouse.write_batch(offered_records(own).groupBy(A, "platform", "kind").agg(F.count(F.lit(1)).alias("records")), "offered", batch)
     counts = warehouse._of_batch("offered", OFFERED_DDL, batch).groupBy(A, "platform").agg(F.sum("records").alias("records_added"))
     last = records.groupBy(A, "platform").agg(F.max("fetched_at").alias("fetched"))
     log = (
@@ -339,7 +339,7 @@ def _months_touched(warehouse: Warehouse, versions: DataFrame) -> list[str]:
     return sorted((new_months | set(upsert.known_months(warehouse.spark, warehouse.path("activities"), "activities", versions))) - {None})
 
 
-def _run_concurrently(tasks) -> None:
+def run_concurrently(tasks) -> None:
     """Run independent Spark actions from a few threads, so their small jobs overlap."""
     from concurrent.futures import ThreadPoolExecutor
 
