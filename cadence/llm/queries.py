@@ -7,13 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import merge_replay, mixture, pages, personal_data, quality, token_totals, tokens, toxicity
+from cadence.llm import merge_replay, mixture, pages, personal_data, quality, tokens, toxicity
 from cadence.llm.common import read_table, remainder, saved, small_batches
 from cadence.llm.near_duplicates import near_duplicates
 from cadence.llm.neighbours import nearest_neighbours
 from cadence.llm.phrases import collocations
 from cadence.llm.text_model import text_scores
-from cadence.session import new_run_dir
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +91,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer, after committing all documents as one batch."""
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document with its source, language and tokenizer: what the token totals add up."""
     small_batches(spark)
     ids = tokens.encode(F.col("text"), os.environ["TOKENIZER_DIR"])
     documents = read_table(spark, folder, "documents")
-    counted = documents.select("source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), F.size(ids).alias("n_tokens"))
-    table = new_run_dir(spark, "token-totals")
-    token_totals.commit(token_totals.signed_changes(counted), table, "all documents")
-    return token_totals.totals(spark, table)
+    return saved(documents.select("doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), F.size(ids).alias("n_tokens")))
 
 
 def replayed_token_digests(spark: SparkSession, folder: str) -> DataFrame:
