@@ -47,7 +47,7 @@ def test_nothing_is_left_after_syncs_and_streams(spark, tmp_path):
     rolling_load_stream(spark, source, warehouse, tables["athletes"], warehouse.path("rolling-checkpoint"))
     anomaly_alerts_stream(spark, source, warehouse, warehouse.path("alerts-checkpoint"))
     everywhere = holding(spark, warehouse, 1)
-    assert {"landing", "records", "rejects", "archive", "activities_places", "activities_deduped", "weekly_totals", "rolling_load"} <= everywhere
+    assert {"landing", "records", "rejects", "archive", "archive_keys", "activities_places", "activities_deduped", "weekly_totals", "rolling_load"} <= everywhere
     assert any(name.startswith("touched/") for name in everywhere)
     others = sorted(map(str, warehouse.all_records().where("athlete_id != 1").collect()))
 
