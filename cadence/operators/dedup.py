@@ -146,8 +146,8 @@ def duplicate_pairs(
 def _removed_keys(activities: DataFrame, pct: float, primary: str, secondary: str) -> DataFrame:
     """(athlete_id, id) of the secondary rows that duplicate at least one primary row.
 
-    A row matching through several cases appears once per case; the consumers are semi and anti
-    joins, for which repeats make no difference, so no extra aggregation is spent on them.
+    A row matching through several cases appears once per case.  For semi and anti joins repeats make no
+    difference, so no aggregation is spent on them here.
     """
     g, s = _keyed_sides(activities, pct, primary, secondary)
     return s.join(g, _match(pct), "left_semi").select(F.col("s_athlete_id").alias(A), F.col("s_id").alias("id"))
@@ -157,10 +157,9 @@ def flag_removed(
     activities: DataFrame, pct: float = DEFAULT_PCT, primary: str = PRIMARY, secondary: str = SECONDARY
 ) -> DataFrame:
     """The activities with a boolean ``removed``: true for secondary rows duplicating a primary row."""
-    removed = _removed_keys(activities, pct, primary, secondary)
-    dropped = activities.join(removed, [A, "id"], "left_semi").withColumn("removed", F.lit(True))
-    kept = activities.join(removed, [A, "id"], "left_anti").withColumn("removed", F.lit(False))
-    return kept.unionByName(dropped)
+    removed = _removed_keys(activities, pct, primary, secondary).distinct().withColumn("removed", F.lit(True))
+    flagged = activities.join(removed, [A, "id"], "left")
+    return flagged.select(*activities.columns, F.coalesce("removed", F.lit(False)).alias("removed"))
 
 
 def dedup_activities(

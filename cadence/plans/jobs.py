@@ -98,13 +98,13 @@ def list_activities_job(spark, root):
     return act.list_activities(deduplicated(spark, root, HISTORY_FROM, HISTORY_TO))
 
 
-def activity_detail_job(spark, root):
-    """Details of every activity named by the landed activity responses' records."""
-    from cadence.operators.platforms import union_platforms
-    from cadence.sources.landing import read_landing
-
-    ids = union_platforms(read_landing(spark, root)).select("id")
-    return act.activity_detail(deduplicated(spark, root), ids)
+def activity_detail_job(spark, root, ids=None):
+    """Details of the activities with the given ids, for any athlete; by default the ids of each athlete's latest activity."""
+    acts = deduplicated(spark, root)
+    if ids is None:
+        latest = F.max_by("id", F.struct("date", "start_time", "id"))
+        return act.activity_detail(acts, acts.groupBy("athlete_id").agg(latest.alias("id")))
+    return act.activity_detail(acts, spark.createDataFrame([(i,) for i in ids], "id string"))
 
 
 def activities_page_job(spark, root):
