@@ -203,16 +203,17 @@ def _free(proposed: Column, base: Column) -> Column:
 
 def _examples(documents: DataFrame) -> DataFrame:
     """(doc_id, kind, f, label, weight): rewritten checked spans, which count as one per span, and unsound proposals."""
-    rows = with_spans(documents.select("doc_id", "text"))
-    unsound = _free(F.filter("proposed", lambda m: ~m["sound"]), F.col("base"))
-    failed = rows.select("doc_id", F.explode(unsound).alias("m")).select("doc_id", "m.kind", "m.f", F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"))
-    spans = rows.select("doc_id", F.explode("base").alias("m")).withColumn("ways", _rewritten(F.col("m")))
-    written = spans.select("doc_id", "m", (1 / F.size("ways")).alias("weight"), F.explode("ways").alias("way"))
-    start = F.length("m.before")
+    rows = with_spans(documents.select("doc_id", "text")).select("doc_id", "base", F.filter("proposed", lambda m: ~m["sound"]).alias("unsound"))
+    failed = F.transform(_free(F.col("unsound"), F.col("base")), lambda m: F.struct(m["kind"].alias("kind"), m["f"].alias("f"), F.lit(None).cast(SPAN).alias("span")))
+    checked = F.transform("base", lambda m: F.struct(m["kind"].alias("kind"), F.lit(None).cast("array<double>").alias("f"), m.alias("span")))
+    found = rows.select("doc_id", F.explode(F.concat(failed, checked)).alias("e")).select("doc_id", "e.*")
+    ways = F.when(F.col("span").isNull(), F.array(F.lit(None).cast("string"))).otherwise(_rewritten(F.col("span")))
+    written = found.withColumn("ways", ways).select("*", (1 / F.size("ways")).alias("weight"), F.explode("ways").alias("way"))
+    start = F.length("span.before")
     place = F.struct(start.alias("start"), (start + F.length("way")).alias("end"))
-    own = F.filter(_spans(F.concat("m.before", "way", "m.after"), BROAD, checked=False), lambda p: (p["kind"] == F.col("m.kind")) & _overlaps(p, F.array(place)))
-    found = written.select("doc_id", "weight", F.explode(own).alias("p"))
-    return failed.union(found.select("doc_id", "p.kind", _features(F.col("p")), F.lit(1.0), "weight"))
+    own = F.filter(_spans(F.concat("span.before", "way", "span.after"), BROAD, checked=False), lambda p: (p["kind"] == F.col("kind")) & _overlaps(p, F.array(place)))
+    features = F.when(F.col("span").isNull(), F.array("f")).otherwise(F.transform(own, _features))
+    return written.select("doc_id", "kind", F.explode(features).alias("f"), F.col("span").isNotNull().cast("double").alias("label"), "weight")
 
 
 def _condition(lines: list[str]) -> str:
@@ -226,23 +227,23 @@ def _condition(lines: list[str]) -> str:
     return f"if(f[{feature}] <= {limit}D, {low}, {_condition(lines)})"
 
 
-def fit(documents: DataFrame, max_rows: int = 50_000, precision: float = 0.95) -> SpanModel:
-    """Learn which proposals to accept from at most about `max_rows` of `documents` (doc_id, text).
+def fit(documents: DataFrame, precision: float = 0.95) -> SpanModel:
+    """Learn which proposals to accept from all `documents` (doc_id, text).
 
-    Four fifths of the sample train the trees, the rest calibrates the thresholds: a kind accepts scores from
+    Four fifths of them train the trees, the rest calibrates the thresholds: a kind accepts scores from
     which on the given share of examples are personal data.  Kinds without checked spans add nothing.
     """
-    share = min(1.0, max_rows / max(documents.count(), 1))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    rows = _examples(documents.where(place < int(share * (1 << 20)))).persist()
     trained = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(5)) > 0
-    points = rows.where(trained).select(array_to_vector("f").alias("features"), "label", "weight")
+    # Examples that look alike are counted and learned from as one of their joint weight.
+    alike = _examples(documents).groupBy("kind", "f", "label", "weight", trained.alias("trained")).count()
+    rows = alike.withColumn("weight", F.col("weight") * F.col("count")).persist()
+    points = rows.where("trained").select(array_to_vector("f").alias("features"), "label", "weight")
     score = "1.0D"
     if points.select("label").distinct().count() == 2:
         trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(points)
         parts = [f"{weight}D * {_condition(tree.toDebugString.splitlines()[1:])}" for tree, weight in zip(trees.trees, trees.treeWeights)]
         score = f"1 / (1 + exp(-2 * ({' + '.join(parts)})))"
-    bins = rows.where(~trained).groupBy("kind", F.floor(F.expr(score) * 50).alias("bin")).agg(
+    bins = rows.where("not trained").groupBy("kind", F.floor(F.expr(score) * 50).alias("bin")).agg(
         F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("hits")).collect()
     rows.unpersist()
     thresholds = {}
