@@ -66,20 +66,22 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def fit(labelled: DataFrame, max_features: int = 10_000, regularisation: float = 0.001) -> ToxicityModel:
-    """Learn from a bounded sample `labelled` (text, label 0 or 1).
+    """Learn from all rows of `labelled` (text, label 0 or 1).
 
     The `max_features` n-grams whose frequencies differ most between the classes take part.  A null text
     counts as empty.  With no row of one of the classes, every text gets the share of toxic rows as its
     score (0 without any row).
     """
     labelled = labelled.persist()
+    # Each task of the first count holds a table of all n-grams, so there is one for each core.
+    tasks = max(8, labelled.sparkSession.sparkContext.defaultParallelism)
     rows = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(rows) < 2:
         share = min(max(float(1 in rows), 1e-6), 1 - 1e-6)
         return ToxicityModel((), (), float(np.log(share / (1 - share))))
     toxic, clean = ((F.col(c) + 1) / (rows.get(k, 0) + 2) for c, k in (("toxic", 1), ("clean", 0)))
     chosen = (
-        labelled.coalesce(8).mapInArrow(_document_frequencies, "slot int, toxic int, clean int")
+        labelled.coalesce(tasks).mapInArrow(_document_frequencies, "slot int, toxic int, clean int")
         .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic + clean >= 3")
         .select("slot", F.log(toxic / clean).alias("ratio"), (F.abs(toxic - clean) * F.abs(F.log(toxic / clean))).alias("gain"))
@@ -128,11 +130,8 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     return score(text)
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
-    """Labelled documents to learn from, as (doc_id, text, label); about `max_rows` at most, chosen by a hash
-    of doc_id.  Labels that are null are left out, and of repeated labels the highest counts."""
+def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents, as (doc_id, text, label).  Labels that are null are left out, and of repeated labels
+    the highest counts."""
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    marks = marks.where(place < int(min(1, max_rows / max(marks.count(), 1)) * (1 << 20)))
-    # The sample is bounded, so that the documents need not be shuffled to find their labels.
-    return documents.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
+    return documents.select("doc_id", "text").join(marks, "doc_id")
