@@ -25,6 +25,8 @@ from cadence.llm.common import strings
 SIZES = (3, 4, 5)
 BITS = 22
 THRESHOLD = 0.3
+# Size of the bitmap of labelled ids, 8 MB.  Beyond some 50 million labels it lets more unlabelled documents through.
+ID_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -130,8 +132,21 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     return score(text)
 
 
+def maybe_labelled(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """The documents with a row in `marks`, and a few others: those whose hashed id falls on the bit of another one.
+
+    Every task holds the bitmap of the ids, so no text is shuffled to find them.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << ID_BITS)) + 1
+    bitmaps = marks.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(1) == 1
+    return documents.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place) == F.col("bucket")) & is_set, "left_semi")
+
+
 def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """All labelled documents, as (doc_id, text, label).  Labels that are null are left out, and of repeated labels
     the highest counts."""
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return documents.select("doc_id", "text").join(marks, "doc_id")
+    return maybe_labelled(documents.select("doc_id", "text"), marks).join(marks, "doc_id")
