@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from cadence.operators import upsert
 from cadence.plans.sync import Warehouse, run_sync
 from cadence.session import configure
-from tests.test_examples import landing_df
+from tests.test_examples import landing_df, response
 from tests.test_sync_recovery import DAY, garmin_run
 
 
@@ -23,3 +23,20 @@ def test_merges_have_short_plans(spark, tmp_path, monkeypatch):
     assert warehouse.current("activities").agg(F.count("*")).first()[0] == 1
     assert set(plans) == {"activities", "sleep", "hrv", "body_metrics"}
     assert all(len(plan.splitlines()) < 5 for plan in plans.values())
+
+
+def test_each_platform_is_normalised_by_a_query_of_its_own(spark, tmp_path, monkeypatch):
+    configure(spark)
+    plans, set_aside = {}, Warehouse.set_aside
+
+    def noted(warehouse, name, *parts):
+        plans[name] = [part._jdf.queryExecution().optimizedPlan().toString() for part in parts]
+        return set_aside(warehouse, name, *parts)
+
+    monkeypatch.setattr(Warehouse, "set_aside", noted)
+    warehouse = Warehouse(spark, str(tmp_path))
+    strava = response("strava", "activities", [{"id": 7, "type": "Ride", "start_date": "2024-11-20T07:00:00Z"}], seq=2)
+    run_sync(warehouse, landing_df(spark, [garmin_run(5, DAY), strava]), full_history=True)
+    assert sorted(r.platform for r in warehouse.current("activities").collect()) == ["garmin", "strava"]
+    assert {kind: len(found) for kind, found in plans.items()} == {"activities": 4, "sleep": 2, "hrv": 1, "body_metrics": 2}
+    assert not any("Union" in plan for found in plans.values() for plan in found)
